@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.plans import marts, reports, staging
+from dispatchlens.plans import marts, quality, reports, staging
 from dispatchlens.session import use_utc
 from dispatchlens.tables import Tables
 
@@ -104,3 +104,75 @@ def review_latency(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_latency_sample(spark: SparkSession, folder: str) -> DataFrame:
     return reports.review_latency_sample(review_latency(spark, folder), 0.01, seed=42)
+
+
+# -- data-quality checks -----------------------------------------------------
+
+
+def models(t: Tables) -> dict[str, DataFrame]:
+    """Every checked model, computed from the raw tables, by its catalog name."""
+    orders, items = staged_orders(t), staged_items(t)
+    le = marts.logistics_efficiency(orders, items)
+    return {
+        "staging.orders": orders,
+        "staging.order_items": items,
+        "staging.products": staged_products(t),
+        "mart.logistics_efficiency": le,
+        "mart.review_vs_latency": marts.review_vs_latency(le, t.order_reviews),
+        "mart.geo_delivery_delay": marts.geo_delivery_delay(orders, t.customers),
+        "mart.order_status_flow": marts.order_status_flow(orders),
+        "mart.seller_performance": marts.seller_performance(orders, items, t.order_reviews),
+        "mart.customer_retention": marts.customer_retention(orders, t.customers),
+    }
+
+
+class _Lazy(dict):
+    """Builds each model only when a check asks for it."""
+
+    def __init__(self, t: Tables):
+        super().__init__()
+        self._t = t
+        self._all = None
+
+    def __missing__(self, key):
+        if self._all is None:
+            self._all = models(self._t)
+        return self._all[key]
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_checks(_Lazy(_tables(spark, folder)))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_checks(_Lazy(_tables(spark, folder)))
+
+
+def check_positive(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.positive_checks(_Lazy(_tables(spark, folder)))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.accepted_values(staged_orders(_tables(spark, folder)))
+
+
+def check_delivered_has_ts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.delivered_has_ts(staged_orders(_tables(spark, folder)))
+
+
+def check_freight_le_price(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.freight_le_price(staged_items(_tables(spark, folder)))
+
+
+def check_items_have_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.items_have_orders(staged_items(t), staged_orders(t))
+
+
+def check_no_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.no_outliers(logistics(t), staged_orders(t))
+
+
+def check_review_score_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.review_score_range(_tables(spark, folder).order_reviews)
