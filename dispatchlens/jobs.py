@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.plans import marts, quality, reports, staging
+from dispatchlens.plans import insights, marts, quality, reports, staging
 from dispatchlens.session import use_utc
 from dispatchlens.tables import Tables
 
@@ -176,3 +176,105 @@ def check_no_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_review_score_range(spark: SparkSession, folder: str) -> DataFrame:
     return quality.review_score_range(_tables(spark, folder).order_reviews)
+
+
+# -- analyses ----------------------------------------------------------------
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.approx_distinct_buyers_by_state(_tables(spark, folder).customers)
+
+
+def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.approx_delivery_quantiles(staged_orders(t), t.customers)
+
+
+def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.review_score_model(review_latency(spark, folder))
+
+
+def review_latency_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.review_latency_correlation(review_latency(spark, folder))
+
+
+def review_score_by_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.review_score_by_latency(review_latency(spark, folder))
+
+
+def cancellation_share(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.cancellation_share(staged_orders(_tables(spark, folder)))
+
+
+def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.status_distribution(staged_orders(_tables(spark, folder)))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.customer_lifetime_value(staged_orders(t), t.customers, staged_items(t))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.repeat_purchase_rate(customer_retention(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.cohort_retention(customer_retention(spark, folder))
+
+
+def geo_delay_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.geo_delay_by_zip(staged_orders(t), t.customers, t.geolocation)
+
+
+def region_delay_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.region_delay_comparison(staged_orders(t), t.customers)
+
+
+def late_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.late_share_by_state(staged_orders(t), t.customers)
+
+
+def stage_durations_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.stage_durations_by_state(staged_orders(t), t.customers)
+
+
+def freight_ratio_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.freight_ratio_by_state(logistics(t), t.customers)
+
+
+def monthly_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.monthly_delivery_trend(logistics(_tables(spark, folder)))
+
+
+def category_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.category_delivery_performance(staged_items(t), staged_products(t), logistics(t))
+
+
+def payment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.payment_type_summary(_tables(spark, folder).order_payments)
+
+
+def seller_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.seller_state_delivery(staged_orders(t), staged_items(t), t.sellers)
+
+
+def cross_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.cross_state_delivery(staged_orders(t), staged_items(t), t.sellers, t.customers)
+
+
+def delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.delivery_distance(staged_orders(t), staged_items(t), t.sellers, t.customers, t.geolocation)
+
+
+def review_answer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.review_answer_lag(_tables(spark, folder).order_reviews)

@@ -75,3 +75,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", salts: int = 16) -> DataFrame:
+    """Many-to-one join that stays balanced when one key holds a large share of ``big``.
+
+    Rows of ``big`` are spread over ``salts`` buckets by a hash of all their
+    columns (deterministic, so a retried task sends each row to the same
+    bucket); every row of ``small`` is repeated once per bucket.  A hot key
+    is then joined by ``salts`` tasks instead of one.  ``small`` is a
+    dimension (unique or nearly unique on ``key``), so the repetition costs
+    ``salts`` times the dimension, not the facts.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    b = big.withColumn("_salt", salt)
+    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    return b.join(s, [key, "_salt"], how).drop("_salt")

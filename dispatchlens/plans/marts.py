@@ -151,7 +151,8 @@ def delivered_seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Only delivered orders with purchase and delivery times take part; a
     repeated order row repeats the pair.  ``delivery_days`` is the whole
-    days from purchase to delivery.
+    days from purchase to delivery, ``delay_days`` the signed whole days
+    from estimate to delivery (NULL without an estimate).
     """
     purchase = F.col("order_purchase_ts_utc")
     arrived = F.col("order_delivered_customer_ts_utc")
@@ -161,6 +162,7 @@ def delivered_seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_purchase_ts_utc",
         "order_estimated_delivery_ts_utc",
         elapsed_days(purchase, arrived).alias("delivery_days"),
+        elapsed_days(F.col("order_estimated_delivery_ts_utc"), arrived).alias("delay_days"),
     )
     return seller_orders(items).join(d, "order_id", "inner")
 
