@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,19 +46,25 @@ def region_of(state) -> Column:
     return expr
 
 
-def _normalize_one(text):
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(bare.lower().split())
-
-
-@F.pandas_udf(T.StringType())
-def normalize_city(names: pd.Series) -> pd.Series:
-    """NFKD-decompose, drop combining marks, lower-case and collapse spaces.
+def normalize_city(c) -> Column:
+    """NFKD-decompose, drop combining marks, lower-case, trim and collapse spaces.
 
     Spark has no Unicode normalization function, so this runs as an
-    Arrow-batched pandas UDF; callers apply it to distinct names only.
+    Arrow-batched pandas UDF; callers apply it to distinct names only.  The
+    function is built here so that it travels to the Python workers by
+    value and needs no package installed there.
     """
-    return names.map(_normalize_one)
+
+    def normalize(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(text):
+            if text is None:
+                return None
+            decomposed = unicodedata.normalize("NFKD", text)
+            bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+            return " ".join(bare.lower().split())
+
+        return names.map(one)
+
+    return F.pandas_udf(normalize, T.StringType())(_col(c))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.plans import insights, marts, quality, reports, staging
+from dispatchlens.plans import insights, lineage, marts, quality, reports, staging
 from dispatchlens.session import use_utc
 from dispatchlens.tables import Tables
 
@@ -278,3 +278,46 @@ def delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_answer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return insights.review_answer_lag(_tables(spark, folder).order_reviews)
+
+
+# -- row-level views ---------------------------------------------------------
+
+
+def local_purchase_time(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.local_purchase_time(staged_orders(_tables(spark, folder)))
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.order_totals(staged_items(_tables(spark, folder)))
+
+
+def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lineage.orphan_items(staged_items(t), staged_orders(t))
+
+
+def purchase_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lineage.purchase_sequence(staged_orders(t), t.customers)
+
+
+def duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.duplicate_orders(_tables(spark, folder).orders)
+
+
+def customer_state_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.customer_state_validation(_tables(spark, folder).customers)
+
+
+def payments_vs_items(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lineage.payments_vs_items(t.orders, t.order_items, t.order_payments)
+
+
+def city_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lineage.city_name_normalization(t.customers, t.sellers, t.geolocation)
+
+
+def iterative_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
+    return lineage.iterative_outlier_trim(spark, staged_orders(_tables(spark, folder)))
