@@ -321,3 +321,53 @@ def city_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
 
 def iterative_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.iterative_outlier_trim(spark, staged_orders(_tables(spark, folder)))
+
+
+# -- streams over the table folder -------------------------------------------
+
+
+def _stream_of(spark: SparkSession, folder: str, name: str, schema):
+    from dispatchlens.streaming.streams import parquet_stream
+    from dispatchlens.tables import PARQUET_NAMES
+
+    return parquet_stream(spark, folder, schema, f"{PARQUET_NAMES[name]}.parquet")
+
+
+def status_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from dispatchlens.session import new_work_dir
+    from dispatchlens.streaming import streams
+
+    _tables(spark, folder)
+    work = new_work_dir(spark, "status-flow-stream")
+    orders = _stream_of(spark, folder, "orders", streams.ORDERS_SCHEMA)
+    return streams.status_flow_stream(spark, orders, f"{work}/result", f"{work}/checkpoint")
+
+
+def geo_delay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from dispatchlens.session import new_work_dir
+    from dispatchlens.streaming import streams
+
+    t = _tables(spark, folder)
+    work = new_work_dir(spark, "geo-delay-stream")
+    orders = _stream_of(spark, folder, "orders", streams.ORDERS_SCHEMA)
+    return streams.geo_delay_stream(spark, orders, t.customers, f"{work}/result", f"{work}/checkpoint")
+
+
+def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from dispatchlens.session import new_work_dir
+    from dispatchlens.streaming import streams
+
+    _tables(spark, folder)
+    work = new_work_dir(spark, "daily-orders-stream")
+    orders = _stream_of(spark, folder, "orders", streams.ORDERS_SCHEMA)
+    return streams.daily_orders_stream(spark, orders, work)
+
+
+def items_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from dispatchlens.session import new_work_dir
+    from dispatchlens.streaming import streams
+
+    _tables(spark, folder)
+    work = new_work_dir(spark, "items-stream-dedup")
+    items = _stream_of(spark, folder, "order_items", streams.ITEMS_SCHEMA)
+    return streams.items_stream_dedup(spark, items, f"{work}/result", f"{work}/checkpoint")
