@@ -371,3 +371,10 @@ def items_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "items-stream-dedup")
     items = _stream_of(spark, folder, "order_items", streams.ITEMS_SCHEMA)
     return streams.items_stream_dedup(spark, items, f"{work}/result", f"{work}/checkpoint")
+
+
+def staging_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staged orders as the view ``staging_orders`` and read it back."""
+    from dispatchlens.sources.catalog import publish_view
+
+    return publish_view(staged_orders(_tables(spark, folder)), "staging_orders")
