@@ -378,3 +378,13 @@ def staging_view(spark: SparkSession, folder: str) -> DataFrame:
     from dispatchlens.sources.catalog import publish_view
 
     return publish_view(staged_orders(_tables(spark, folder)), "staging_orders")
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivery probabilities of orders purchased from 2023 on, learnt from earlier ones."""
+    from dispatchlens.plans import models as ml
+
+    t = _tables(spark, folder)
+    return ml.late_delivery_model(logistics(t), t.customers, staged_items(t)).select(
+        "order_id", "late_probability"
+    )

@@ -48,17 +48,25 @@ def dense_rank(
     rank_col: str,
     descending: bool = False,
     num_partitions: int | None = None,
+    single_task_limit: int = 1_000_000,
 ) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``value`` over all rows, NULLs last.
 
     Equal values share a rank, ranks start at 1 and have no gaps, and NULL
     ranks after every value.  Distinct values are ranked first (one row each,
     so a value shared by many rows cannot skew the range partitions), then
-    joined back to the rows.
+    joined back to the rows.  When a count proves at most
+    ``single_task_limit`` distinct values, one task ranks them with a window;
+    beyond that the values are range-partitioned and ranked by many tasks.
     """
     n = _partitions(df, num_partitions)
     values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     key = F.col("_v").desc() if descending else F.col("_v").asc()
+    if values.limit(single_task_limit + 1).count() <= single_task_limit:
+        # proven few distinct values: one task ranks them all
+        mapping = values.select("_v", F.dense_rank().over(Window.orderBy(key)).alias("_rank"))
+        null_rank = values.agg((F.count(F.lit(1)) + 1).alias("_null_rank"))
+        return _attach_rank(df, value, rank_col, mapping, null_rank)
     placed = _placed(values, [key], n)
 
     sizes = placed.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
@@ -69,7 +77,11 @@ def dense_rank(
         "_v", (F.col("_off") + F.col("_i") + 1).alias("_rank")
     )
     null_rank = offsets.agg((F.coalesce(F.sum("_c"), F.lit(0)) + 1).alias("_null_rank"))
+    return _attach_rank(df, value, rank_col, mapping, null_rank)
 
+
+def _attach_rank(df: DataFrame, value: str, rank_col: str, mapping: DataFrame, null_rank: DataFrame) -> DataFrame:
+    """Join each row to the rank of its value; NULL takes the one-row ``null_rank``."""
     joined = df.join(mapping, df[value].eqNullSafe(mapping["_v"]), "left").crossJoin(
         F.broadcast(null_rank)
     )

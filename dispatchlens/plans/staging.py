@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions import impute_delivery, is_missing, parse_ts, valid_amounts
+from dispatchlens.functions import blank_to_null, impute_delivery, is_missing, parse_ts, valid_amounts
 from dispatchlens.operators.relational import broadcast_if_small
 
 # Raw timestamp columns of the orders export and their staged names.
@@ -49,22 +49,42 @@ def stg_orders(orders: DataFrame, strict: bool = True) -> DataFrame:
     The text is read as UTC clock time with no shift.  NULL or empty text
     gives NULL; other unparseable text fails the job when ``strict``.  Only
     the exact status ``delivered`` takes its estimate as delivery time.
+    Each text is parsed once, in a first projection; the strictness test
+    and the fill then reuse the parsed value.
     """
-    parsed = {staged: parse_ts(F.col(raw).cast("string"), strict) for raw, staged in ORDER_TIMESTAMPS}
-    delivered_ts = impute_delivery(
-        F.col("order_status"),
-        parsed["order_delivered_customer_ts_utc"],
-        parsed["order_estimated_delivery_ts_utc"],
-    )
-    return orders.select(
+    texts = [blank_to_null(F.col(raw).cast("string")).alias(f"_t{i}") for i, (raw, _) in enumerate(ORDER_TIMESTAMPS)]
+    parsed = orders.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_id").cast("string").alias("customer_id"),
         F.col("order_status").cast("string").alias("order_status"),
-        parsed["order_purchase_ts_utc"].alias("order_purchase_ts_utc"),
-        parsed["order_approved_ts_utc"].alias("order_approved_ts_utc"),
-        parsed["order_delivered_carrier_ts_utc"].alias("order_delivered_carrier_ts_utc"),
+        *texts,
+        *[parse_ts(F.col(f"_t{i}"), strict=False).alias(f"_p{i}") for i in range(len(ORDER_TIMESTAMPS))],
+    )
+
+    def checked(i: int):
+        if not strict:
+            return F.col(f"_p{i}")
+        text, value = F.col(f"_t{i}"), F.col(f"_p{i}")
+        return F.when(
+            text.isNotNull() & value.isNull(),
+            F.raise_error(F.concat(F.lit("unparseable timestamp text: "), text)),
+        ).otherwise(value)
+
+    staged = {staged: checked(i) for i, (_, staged) in enumerate(ORDER_TIMESTAMPS)}
+    delivered_ts = impute_delivery(
+        F.col("order_status"),
+        staged["order_delivered_customer_ts_utc"],
+        staged["order_estimated_delivery_ts_utc"],
+    )
+    return parsed.select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        staged["order_purchase_ts_utc"].alias("order_purchase_ts_utc"),
+        staged["order_approved_ts_utc"].alias("order_approved_ts_utc"),
+        staged["order_delivered_carrier_ts_utc"].alias("order_delivered_carrier_ts_utc"),
         delivered_ts.alias("order_delivered_customer_ts_utc"),
-        parsed["order_estimated_delivery_ts_utc"].alias("order_estimated_delivery_ts_utc"),
+        staged["order_estimated_delivery_ts_utc"].alias("order_estimated_delivery_ts_utc"),
     )
 
 
