@@ -86,8 +86,10 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view without storing data; returns the view's frame.
 
-    Views are plans: each read re-reads the sources, so later changes to the
-    underlying tables are visible.  View names are single identifiers
+    A view is a plan, not data: each read runs it again over its sources.
+    The plan keeps the file listing its tables had when it was published,
+    so a job that replaces a source table publishes its views again (every
+    refresh run does).  View names are single identifiers
     (``staging_orders``), as Spark rejects dotted temporary view names.
     """
     df.createOrReplaceTempView(name)
