@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Statuses of an order that has been bought and not called off; the
@@ -91,3 +91,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     b = big.withColumn("_salt", salt)
     s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return b.join(s, [key, "_salt"], how).drop("_salt")
+
+
+def conditional_count(condition: Column) -> Column:
+    """SUM(CASE WHEN condition THEN 1 ELSE 0 END): rows meeting ``condition``, NULL on empty input."""
+    return F.sum(F.when(condition, 1).otherwise(0))
+
+
+def pivot_nth(ranked: DataFrame, key: str, rank_col: str, value: str, names: Sequence[str]) -> DataFrame:
+    """One row per ``key`` with the ``value`` of rank 1, 2, ... as columns ``names``."""
+    return ranked.groupBy(key).agg(
+        *[F.max(F.when(F.col(rank_col) == i + 1, F.col(value))).alias(n) for i, n in enumerate(names)]
+    )

@@ -15,8 +15,10 @@ from dispatchlens.functions import elapsed_days, latency_score, safe_ratio
 from dispatchlens.operators.ranking import dense_rank, first_n
 from dispatchlens.operators.relational import (
     PURCHASE_STATUSES,
+    conditional_count,
     delivered,
     order_totals,
+    pivot_nth,
     seller_orders,
     status_in,
 )
@@ -137,8 +139,8 @@ def order_status_flow(orders: DataFrame) -> DataFrame:
     """
     status = F.col("order_status")
     counts = orders.agg(
-        F.sum(F.when(status.isin("shipped", "delivered"), 1).otherwise(0)).alias("_shipped"),
-        F.sum(F.when(status == "delivered", 1).otherwise(0)).alias("_delivered"),
+        conditional_count(status.isin("shipped", "delivered")).alias("_shipped"),
+        conditional_count(status == "delivered").alias("_delivered"),
     )
     return counts.selectExpr(
         "stack(2, 'purchased', 'shipped', _shipped, 'shipped', 'delivered', _delivered)"
@@ -183,6 +185,8 @@ def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame)
         F.avg("delivery_days").alias("avg_delivery_days"),
         F.count(F.lit(1)).alias("delivered_orders"),
     )
+    # both ranks and the output read the per-seller rows; cut the lineage once
+    per_seller = per_seller.checkpoint(eager=True)
     ranked = dense_rank(per_seller, "avg_delivery_days", "fulfillment_speed_rank")
     ranked = dense_rank(ranked, "avg_review_score", "review_score_rank", descending=True)
     return ranked.select(
@@ -215,10 +219,12 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "customer_unique_id", "order_purchase_ts_utc"
     )
     two = first_n(purchases, "customer_unique_id", ["order_purchase_ts_utc"], 2)
-    ts = F.col("order_purchase_ts_utc")
-    per_person = two.groupBy("customer_unique_id").agg(
-        F.max(F.when(F.col("rn") == 1, ts)).alias("first_purchase_ts_utc"),
-        F.max(F.when(F.col("rn") == 2, ts)).alias("second_purchase_ts_utc"),
+    per_person = pivot_nth(
+        two,
+        "customer_unique_id",
+        "rn",
+        "order_purchase_ts_utc",
+        ["first_purchase_ts_utc", "second_purchase_ts_utc"],
     )
     first, second = F.col("first_purchase_ts_utc"), F.col("second_purchase_ts_utc")
     return per_person.select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispatchlens.functions import elapsed_days, parse_ts
-from dispatchlens.plans.marts import order_status_flow
+from dispatchlens.operators.relational import conditional_count
 from dispatchlens.plans.staging import stg_orders
 from dispatchlens.session import use_utc
 
@@ -128,8 +128,8 @@ def status_flow_stream(spark: SparkSession, orders: DataFrame, output_path: str,
     staged = stg_orders(orders)
     status = F.col("order_status")
     agg = staged.agg(
-        F.sum(F.when(status.isin("shipped", "delivered"), 1).otherwise(0)).alias("_shipped"),
-        F.sum(F.when(status == "delivered", 1).otherwise(0)).alias("_delivered"),
+        conditional_count(status.isin("shipped", "delivered")).alias("_shipped"),
+        conditional_count(status == "delivered").alias("_delivered"),
         F.count(F.lit(1)).alias("_rows"),
     )
 
