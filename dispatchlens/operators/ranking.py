@@ -65,7 +65,7 @@ def dense_rank(
     if values.limit(single_task_limit + 1).count() <= single_task_limit:
         # proven few distinct values: one task ranks them all
         mapping = values.select("_v", F.dense_rank().over(Window.orderBy(key)).alias("_rank"))
-        null_rank = values.agg((F.count(F.lit(1)) + 1).alias("_null_rank"))
+        null_rank = values.agg((F.count(F.lit(1)) + 1).alias("_null_rank")).scalar()
         return _attach_rank(df, value, rank_col, mapping, null_rank)
     placed = _placed(values, [key], n)
 
@@ -76,19 +76,17 @@ def dense_rank(
     mapping = placed.join(F.broadcast(offsets.select("_p", "_off")), "_p").select(
         "_v", (F.col("_off") + F.col("_i") + 1).alias("_rank")
     )
-    null_rank = offsets.agg((F.coalesce(F.sum("_c"), F.lit(0)) + 1).alias("_null_rank"))
+    null_rank = offsets.agg((F.coalesce(F.sum("_c"), F.lit(0)) + 1).alias("_null_rank")).scalar()
     return _attach_rank(df, value, rank_col, mapping, null_rank)
 
 
-def _attach_rank(df: DataFrame, value: str, rank_col: str, mapping: DataFrame, null_rank: DataFrame) -> DataFrame:
-    """Join each row to the rank of its value; NULL takes the one-row ``null_rank``."""
-    joined = df.join(mapping, df[value].eqNullSafe(mapping["_v"]), "left").crossJoin(
-        F.broadcast(null_rank)
-    )
+def _attach_rank(df: DataFrame, value: str, rank_col: str, mapping: DataFrame, null_rank: Column) -> DataFrame:
+    """Join each row to the rank of its value; NULL takes the scalar ``null_rank``."""
+    joined = df.join(mapping, df[value].eqNullSafe(mapping["_v"]), "left")
     return joined.withColumn(
         rank_col,
-        F.when(F.col(value).isNull(), F.col("_null_rank")).otherwise(F.col("_rank")).cast("long"),
-    ).drop("_v", "_rank", "_null_rank")
+        F.when(F.col(value).isNull(), null_rank).otherwise(F.col("_rank")).cast("long"),
+    ).drop("_v", "_rank")
 
 
 def number_within_groups(

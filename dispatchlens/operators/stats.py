@@ -23,14 +23,14 @@ def cutoff(mu: Column, sigma: Column, sigmas: float) -> Column:
     return mu + F.lit(float(sigmas)) * sigma
 
 
-def with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach a one-row statistics frame to every row.
+def cutoff_value(baseline: DataFrame, col: str, sigmas: float = 3.0) -> Column:
+    """mean + ``sigmas`` sample deviations of ``col`` over ``baseline``, as a scalar column.
 
-    The one-row side is broadcast: its size is fixed at one row whatever the
-    input size, so the join is a broadcast nested loop with no shuffle of
-    ``df``.
+    A scalar subquery: Spark runs the one-row aggregate once and hands the
+    value to every task, so the rows of the outer frame are neither joined
+    nor shuffled.  NULL when sigma is undefined (fewer than two values).
     """
-    return df.crossJoin(F.broadcast(stats))
+    return baseline.agg(cutoff(F.avg(col), F.stddev_samp(col), sigmas).alias("_cutoff")).scalar()
 
 
 def trim_upper_outliers(
@@ -41,10 +41,5 @@ def trim_upper_outliers(
     Single pass, inclusive and upper side only.  The statistics come from
     ``baseline`` (default: ``df`` itself).
     """
-    stats = mean_stddev(baseline if baseline is not None else df, col)
-    keep = (
-        F.col(col).isNull()
-        | F.col("_sigma").isNull()
-        | (F.col(col) <= cutoff(F.col("_mu"), F.col("_sigma"), sigmas))
-    )
-    return with_stats(df, stats.select("_mu", "_sigma")).where(keep).drop("_mu", "_sigma")
+    limit = cutoff_value(baseline if baseline is not None else df, col, sigmas)
+    return df.where(F.col(col).isNull() | limit.isNull() | (F.col(col) <= limit))

@@ -157,10 +157,8 @@ def status_distribution(orders: DataFrame) -> DataFrame:
     per_status = orders.groupBy("order_status").agg(
         _count().alias("orders"), F.count_distinct("order_id").alias("distinct_orders")
     )
-    total = orders.agg(_count().alias("_all"))
-    return per_status.crossJoin(F.broadcast(total)).select(
-        "order_status", "orders", "distinct_orders", (F.col("orders") / F.col("_all")).alias("share")
-    )
+    total = orders.agg(_count().alias("_all")).scalar()
+    return per_status.select("order_status", "orders", "distinct_orders", (F.col("orders") / total).alias("share"))
 
 
 # -- customers ---------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions import elapsed_days
 from dispatchlens.operators.relational import KNOWN_STATUSES, delivered, orphans, union_all
-from dispatchlens.operators.stats import cutoff, mean_stddev, with_stats
+from dispatchlens.operators.stats import cutoff_value
 
 REPORT_SCHEMA = (
     "table_name string, check_name string, column_name string, violations bigint, passed boolean"
@@ -184,11 +184,8 @@ def no_outliers(logistics: DataFrame, orders: DataFrame, sigmas: float = 3.0) ->
 
     With sigma undefined nothing counts as an outlier.
     """
-    stats = mean_stddev(delivery_baseline(orders), "delivery_days_actual").select("_mu", "_sigma")
-    over = F.col("delivery_days_actual") > cutoff(F.col("_mu"), F.col("_sigma"), sigmas)
-    counted = with_stats(logistics.select("delivery_days_actual"), stats).agg(
-        F.count_if(over).alias("_v")
-    )
+    limit = cutoff_value(delivery_baseline(orders), "delivery_days_actual", sigmas)
+    counted = logistics.agg(F.count_if(F.col("delivery_days_actual") > limit).alias("_v"))
     return _report(counted, [_row("mart.logistics_efficiency", NO_OUTLIERS, None, F.col("_v"))])
 
 
