@@ -388,3 +388,13 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
     return ml.late_delivery_model(logistics(t), t.customers, staged_items(t)).select(
         "order_id", "late_probability"
     )
+
+
+def seller_lateness_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.seller_lateness_trend(staged_orders(t), staged_items(t))
+
+
+def installment_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.installment_share_by_state(t.orders, t.order_payments, t.customers)

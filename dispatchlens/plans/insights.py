@@ -475,3 +475,50 @@ def review_answer_lag(reviews: DataFrame) -> DataFrame:
         F.avg(hours).alias("avg_answer_hours"),
         F.count_if(hours > LATE_ANSWER_HOURS).alias("late_answers"),
     )
+
+
+def seller_lateness_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered seller-order rows, late rows and late share.
+
+    Rows are the distinct seller-order pairs joined to every delivered row
+    of the order with purchase and delivery times, as in the seller mart.  A
+    row is late when it arrived at least one whole day after its estimate;
+    the share counts rows with an estimate only.  Aggregation is map-side,
+    so a seller holding a large share of items costs no single task.
+    """
+    pairs = delivered_seller_orders(orders, items)
+    c = pairs.groupBy("seller_id", month_text("order_purchase_ts_utc").alias("purchase_month")).agg(
+        _count().alias("pairs"),
+        F.count_if(F.col("delay_days") > 0).alias("late_pairs"),
+        F.count("delay_days").alias("_known"),
+    )
+    return c.select(
+        "seller_id", "purchase_month", "pairs", "late_pairs", _share(F.col("late_pairs"), F.col("_known")).alias("late_share")
+    )
+
+
+def installment_share_by_state(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per exact customer state: paid orders, orders paid in installments, share and mean paid total.
+
+    Payments are summed per order first; each distinct order id of the
+    orders export counts once, through its customer row.
+    """
+    per_order = payments.groupBy("order_id").agg(
+        F.sum("payment_value").alias("_paid"), F.max("payment_installments").alias("_inst")
+    )
+    ids = orders.select("order_id", "customer_id").dropDuplicates(["order_id"])
+    j = ids.join(per_order, "order_id", "inner").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "inner"
+    )
+    c = j.groupBy("customer_state").agg(
+        _count().alias("paid_orders"),
+        F.count_if(F.col("_inst") > 1).alias("installment_orders"),
+        F.avg("_paid").alias("avg_paid_total"),
+    )
+    return c.select(
+        "customer_state",
+        "paid_orders",
+        "installment_orders",
+        (F.col("installment_orders") / F.col("paid_orders")).alias("installment_share"),
+        "avg_paid_total",
+    )
