@@ -5,7 +5,8 @@ restarted with the same checkpoint resumes where it left off: the file
 source remembers which files it has read, and the sinks commit each
 micro-batch once.  No watermark is set, because late rows must still be
 counted; the aggregations keep one state row per group (two funnel edges,
-one per state, one per day), and the deduplicating queries keep one key per
+one per state, one per day), each micro-batch stores the
+full result in its own folder, and the deduplicating queries keep one key per
 order line, which belongs in the RocksDB state store on a cluster
 (``spark.sql.streaming.stateStore.providerClass``).
 """
@@ -101,12 +102,20 @@ def ingest_order_files(
     return spark.read.parquet(output_path)
 
 
-def _complete_to_parquet(agg: DataFrame, output_path: str, checkpoint: str, finish=None) -> None:
-    """Run a complete-mode aggregation, replacing ``output_path`` with each new result."""
+def _complete_to_parquet(agg: DataFrame, result_root: str, checkpoint: str, schema: str, finish=None) -> DataFrame:
+    """Run a complete-mode aggregation; each micro-batch stores its full result in a new folder.
+
+    Micro-batch ``n`` writes ``result_root/batch-n`` (a retried batch
+    rewrites only its own folder), and the latest folder is the current
+    result.  Returns that result, or an empty frame when no batch ran.
+    """
+    spark = agg.sparkSession
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish is not None else batch
-        out.write.mode("overwrite").parquet(output_path)
+        out.write.mode("overwrite").parquet(f"{result_root}/batch-{batch_id:09d}")
+        written.append(batch_id)
 
     query = (
         agg.writeStream.outputMode("complete")
@@ -116,6 +125,9 @@ def _complete_to_parquet(agg: DataFrame, output_path: str, checkpoint: str, fini
         .start()
     )
     run_until_caught_up(query)
+    if not written:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{result_root}/batch-{max(written):09d}")
 
 
 def status_flow_stream(spark: SparkSession, orders: DataFrame, output_path: str, checkpoint: str) -> DataFrame:
@@ -139,8 +151,9 @@ def status_flow_stream(spark: SparkSession, orders: DataFrame, output_path: str,
             " AS (source_status, target_status, order_count)"
         ).select("source_status", "target_status", F.col("order_count").cast("long"))
 
-    _complete_to_parquet(agg, output_path, checkpoint, edges)
-    return spark.read.parquet(output_path)
+    return _complete_to_parquet(
+        agg, output_path, checkpoint, "source_status string, target_status string, order_count bigint", edges
+    )
 
 
 def geo_delay_stream(
@@ -162,8 +175,9 @@ def geo_delay_stream(
         F.avg(elapsed_days(estimate, arrived)).alias("avg_delay_days"),
         F.count(F.lit(1)).alias("delivered_orders"),
     )
-    _complete_to_parquet(agg, output_path, checkpoint)
-    return spark.read.parquet(output_path)
+    return _complete_to_parquet(
+        agg, output_path, checkpoint, "customer_state string, avg_delay_days double, delivered_orders bigint"
+    )
 
 
 def daily_orders_stream(spark: SparkSession, orders: DataFrame, work_dir: str) -> DataFrame:
@@ -182,19 +196,20 @@ def daily_orders_stream(spark: SparkSession, orders: DataFrame, work_dir: str) -
         F.count(F.lit(1)).alias("order_rows"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_rows"),
     )
-    _complete_to_parquet(
+    a = _complete_to_parquet(
         counts,
         f"{work_dir}/rows",
         f"{work_dir}/rows-checkpoint",
+        "window_start timestamp, order_rows bigint, delivered_rows bigint",
         lambda b: b.select(F.col("w.start").alias("window_start"), "order_rows", "delivered_rows"),
     )
     firsts = rows.select("order_id", F.window("ts", "1 day").start.alias("window_start")).dropDuplicates(
         ["order_id", "window_start"]
     )
     distinct = firsts.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_orders"))
-    _complete_to_parquet(distinct, f"{work_dir}/distinct", f"{work_dir}/distinct-checkpoint")
-    a = spark.read.parquet(f"{work_dir}/rows")
-    b = spark.read.parquet(f"{work_dir}/distinct")
+    b = _complete_to_parquet(
+        distinct, f"{work_dir}/distinct", f"{work_dir}/distinct-checkpoint", "window_start timestamp, distinct_orders bigint"
+    )
     return a.join(b, "window_start", "inner").select(
         "window_start", "order_rows", "distinct_orders", "delivered_rows"
     )

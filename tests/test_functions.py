@@ -1,4 +1,4 @@
-"""Scalar expressions on hand-picked edge values."""
+"""Scalar expressions on hand-picked edge values (all values made up for the tests)."""
 
 from __future__ import annotations
 
