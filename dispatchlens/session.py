@@ -13,16 +13,6 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Settings recommended for large inputs: adaptive execution re-plans joins
-# and coalesces shuffle partitions at run time, and splits skewed join
-# partitions (one seller holds a tenth of all item rows).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
-
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply the settings the models need; returns the same session."""
     for key, value in REQUIRED_CONF.items():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,15 +67,18 @@ REQUIRED_COLUMNS = {
 SPLITTABLE = {"orders", "order_items", "order_payments", "geolocation", "sellers", "customers"}
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = ()
+) -> DataFrame:
     """Read a CSV export with a header into nullable string columns named by the header.
 
     Quoted fields may hold commas, doubled quotes and line breaks; with
     ``multiline`` they stay one value, at the price of one task per file
     (split large exports into many files).  An empty field is NULL; white
-    space inside a value is kept.
+    space inside a value is kept.  Values equal to one of ``null_tokens``
+    (for example ``NA``) become NULL too.
     """
-    return (
+    df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multiline)
@@ -82,6 +87,10 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    if not null_tokens:
+        return df
+    tokens = list(null_tokens)
+    return df.select([F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:

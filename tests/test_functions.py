@@ -81,3 +81,13 @@ def test_states_and_regions(spark):
     rows = [("sp",), (" SP",), ("XX",), (None,), ("AM",)]
     assert _one(spark, rows, "s string", repaired_state("s")) == ["SP", "SP", None, None, "AM"]
     assert _one(spark, rows, "s string", region_of(F.col("s"))) == [None, None, None, None, "north"]
+
+
+def test_csv_null_tokens(spark, tmp_path):
+    from dispatchlens.sources.exports import read_csv
+
+    # made-up export with a pandas-style NA marker
+    path = tmp_path / "t.csv"
+    path.write_text('k,v\na,NA\nb,"x, ""y"""\nc,\n')
+    rows = sorted(map(tuple, read_csv(spark, str(path), null_tokens=["NA"]).collect()))
+    assert rows == [("a", None), ("b", 'x, "y"'), ("c", None)]
