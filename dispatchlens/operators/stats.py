@@ -42,4 +42,5 @@ def trim_upper_outliers(
     ``baseline`` (default: ``df`` itself).
     """
     limit = cutoff_value(baseline if baseline is not None else df, col, sigmas)
-    return df.where(F.col(col).isNull() | limit.isNull() | (F.col(col) <= limit))
+    # the comparison is NULL exactly when the value or sigma is unknown: keep those rows
+    return df.where(F.coalesce(F.col(col) <= limit, F.lit(True)))

@@ -116,12 +116,14 @@ def dashboard_extract(spark: SparkSession, mart_layer: str = "mart", publish: bo
     )
 
 
-def full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, raw_dir: str, order_buckets: int | None = None) -> DataFrame:
     """Ingest the nine exports, rebuild marts and report, then extract the chart datasets.
 
-    Returns the row count of each of the sixteen stored tables.
+    ``order_buckets`` buckets the order-keyed raw tables on ``order_id``
+    (see :func:`dispatchlens.sources.exports.ingest`).  Returns the row
+    count of each of the sixteen stored tables.
     """
-    raw_counts = ingest(spark, raw_dir, "raw")
+    raw_counts = ingest(spark, raw_dir, "raw", order_buckets)
     mart_counts = mart_refresh(spark)
     dashboard_extract(spark)
     return raw_counts.unionByName(mart_counts)

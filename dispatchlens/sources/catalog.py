@@ -46,7 +46,9 @@ def point_table(spark: SparkSession, layer: str, name: str, path: str, schema_dd
     if table_exists(spark, full):
         current = spark.table(full).schema.simpleString()
         written = spark.read.parquet(path).schema.simpleString()
-        if current == written:
+        bucketed = any(c.isBucket for c in spark.catalog.listColumns(full))
+        # a bucketed definition must never be pointed at files written without buckets
+        if current == written and not bucketed:
             spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {_quote(full)}")
             return
@@ -54,20 +56,42 @@ def point_table(spark: SparkSession, layer: str, name: str, path: str, schema_dd
     spark.sql(f"CREATE TABLE {_quote(full)} ({schema_ddl}) USING parquet LOCATION '{path}'")
 
 
-def write_table(df: DataFrame, layer: str, name: str) -> str:
+def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int] | None = None) -> str:
     """Store ``df`` as ``layer.name``, replacing any earlier table of that name.
 
     The layer is created when missing.  Returns the version folder written.
     Replacing never appends: the new version holds exactly the rows of
     ``df``.  The frame may read the table it replaces, because the new
     version goes to a new folder.
+
+    ``bucket_by=(column, n)`` stores the rows hash-bucketed on ``column``
+    into ``n`` buckets.  Tables bucketed alike on the same key join and
+    aggregate on that key without a shuffle.
     """
     spark = df.sparkSession
     ensure_layer(spark, layer)
     path = new_version_path(spark, layer, name)
-    df.write.mode("errorifexists").parquet(path)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
-    point_table(spark, layer, name, path, ddl)
+    if bucket_by is None:
+        df.write.mode("errorifexists").parquet(path)
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        point_table(spark, layer, name, path, ddl)
+        return path
+    column, buckets = bucket_by
+    version = path.rsplit("/", 1)[-1].replace("-", "_")
+    pending = f"{layer}.{name}__{version}"
+    (
+        df.write.mode("errorifexists")
+        .format("parquet")
+        .bucketBy(buckets, column)
+        .sortBy(column)
+        .option("path", path)
+        .saveAsTable(pending)
+    )
+    full = f"{layer}.{name}"
+    if table_exists(spark, full):
+        # external tables: dropping the entry keeps the earlier version's files
+        spark.sql(f"DROP TABLE {_quote(full)}")
+    spark.sql(f"ALTER TABLE {_quote(pending)} RENAME TO {_quote(full)}")
     return path
 
 

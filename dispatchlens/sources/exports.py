@@ -143,12 +143,19 @@ def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     return union_all(*parts)
 
 
-def ingest(spark: SparkSession, raw_dir: str, layer: str = "raw") -> DataFrame:
+# Raw tables keyed by order id; bucketing them alike co-locates their joins.
+ORDER_KEYED = ("orders", "order_items", "order_reviews", "order_payments")
+
+
+def ingest(spark: SparkSession, raw_dir: str, layer: str = "raw", order_buckets: int | None = None) -> DataFrame:
     """Load the nine exports into ``layer``, replacing any earlier load.
 
     Nothing is written unless every file is present and carries its
     required headers.  Every column is read as a string by header name;
-    staging casts.  Returns the row count of each stored table.
+    staging casts.  With ``order_buckets``, the four order-keyed tables are
+    stored bucketed on ``order_id`` so that the marts join and aggregate
+    them per order without shuffling.  Returns the row count of each
+    stored table.
     """
     missing = missing_files(spark, raw_dir)
     if missing:
@@ -160,7 +167,8 @@ def ingest(spark: SparkSession, raw_dir: str, layer: str = "raw") -> DataFrame:
     ensure_layer(spark, layer)
     for table, file in RAW_FILES.items():
         df = read_csv(spark, f"{raw_dir.rstrip('/')}/{file}", multiline=table not in SPLITTABLE)
-        write_table(df, layer, table)
+        bucketed = order_buckets and table in ORDER_KEYED
+        write_table(df, layer, table, ("order_id", order_buckets) if bucketed else None)
     return row_counts(spark, [f"{layer}.{t}" for t in RAW_FILES])
 
 
