@@ -49,16 +49,24 @@ def publish_staging(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+# Marts with one row per order; stored bucketed on order_id when asked.
+ORDER_GRAIN_MARTS = ("logistics_efficiency", "review_vs_latency")
+
+
 def mart_refresh(
     spark: SparkSession,
     raw_layer: str = "raw",
     mart_layer: str = "mart",
     meta_layer: str = "meta",
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild staging and the six marts from the stored raw tables; store marts and report.
 
     Failing checks are stored in ``meta.quality_report`` and do not stop
-    the run.  Returns the row count of every stored table.
+    the run.  With ``order_buckets``, the order-grain marts are stored
+    bucketed on ``order_id``, like the raw order tables, so the review mart
+    reads the stored logistics mart and the reviews without a shuffle.
+    Returns the row count of every stored table.
     """
     use_utc(spark)
     raw = raw_tables(spark, raw_layer)
@@ -66,7 +74,8 @@ def mart_refresh(
     orders, items = staged["staging.orders"], staged["staging.order_items"]
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        write_table(df, mart_layer, name)
+        bucketed = order_buckets and name in ORDER_GRAIN_MARTS
+        write_table(df, mart_layer, name, ("order_id", order_buckets) if bucketed else None)
         return read_table(spark, mart_layer, name)
 
     stored = {}
@@ -124,7 +133,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, order_buckets: int | None =
     count of each of the sixteen stored tables.
     """
     raw_counts = ingest(spark, raw_dir, "raw", order_buckets)
-    mart_counts = mart_refresh(spark)
+    mart_counts = mart_refresh(spark, order_buckets=order_buckets)
     dashboard_extract(spark)
     return raw_counts.unionByName(mart_counts)
 
