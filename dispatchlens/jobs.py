@@ -398,3 +398,8 @@ def seller_lateness_trend(spark: SparkSession, folder: str) -> DataFrame:
 def installment_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return insights.installment_share_by_state(t.orders, t.order_payments, t.customers)
+
+
+def freight_per_kg_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return insights.freight_per_kg_by_state(staged_orders(t), staged_items(t), t.products, t.customers)

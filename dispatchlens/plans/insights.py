@@ -522,3 +522,52 @@ def installment_share_by_state(orders: DataFrame, payments: DataFrame, customers
         (F.col("installment_orders") / F.col("paid_orders")).alias("installment_share"),
         "avg_paid_total",
     )
+
+
+def freight_per_kg_by_state(
+    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Per exact customer state: freight paid per kilogram of product weight.
+
+    Staged items are joined to their product's weight (products are unique
+    per id in the export) and to the customer of their order (each order id
+    counted once).  ``freight_per_kg`` divides the freight of items with a
+    known positive weight by that weight; ``item_rows`` counts all joined
+    items.  Items are summed per (order, product) first, and that frame
+    meets the products by salted join, because one product holds a large
+    share of all items.
+    """
+    per_line = items.groupBy("order_id", "product_id").agg(
+        _count().alias("_n"), F.sum("freight_value").alias("_freight")
+    )
+    weights = products.select(
+        "product_id", (F.col("product_weight_g").cast("double") / 1000.0).alias("_kg")
+    ).dropDuplicates(["product_id"])
+    lines = salted_join(per_line, weights, "product_id", "inner")
+    known = F.col("_kg") > 0
+    per_order = lines.groupBy("order_id").agg(
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(known, F.col("_n"))).alias("_weighed"),
+        F.sum("_freight").alias("_freight"),
+        F.sum(F.when(known, F.col("_freight"))).alias("_weighed_freight"),
+        F.sum(F.when(known, F.col("_kg") * F.col("_n"))).alias("_kg_total"),
+    )
+    ids = orders.select("order_id", "customer_id").dropDuplicates(["order_id"])
+    j = per_order.join(ids, "order_id", "inner").join(
+        customers.select("customer_id", "customer_state"), "customer_id", "inner"
+    )
+    c = j.groupBy("customer_state").agg(
+        F.sum("_rows").alias("item_rows"),
+        F.coalesce(F.sum("_weighed"), F.lit(0)).cast("long").alias("weighed_item_rows"),
+        F.sum("_freight").alias("total_freight"),
+        F.sum("_kg_total").alias("total_weight_kg"),
+        F.sum("_weighed_freight").alias("_wf"),
+    )
+    return c.select(
+        "customer_state",
+        F.col("item_rows").cast("long"),
+        "weighed_item_rows",
+        "total_freight",
+        "total_weight_kg",
+        _share(F.col("_wf"), F.col("total_weight_kg")).alias("freight_per_kg"),
+    )
