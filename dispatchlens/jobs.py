@@ -42,18 +42,22 @@ def review_points(t: Tables) -> DataFrame:
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the five timestamps and fill a delivered order's missing delivery time."""
     return staged_orders(_tables(spark, folder))
 
 
 def stg_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed items with price > 0, freight > 0 and freight <= price."""
     return staged_items(_tables(spark, folder))
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with an English category name, else the original name."""
     return staged_products(_tables(spark, folder))
 
 
 def rejected_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw item rows that :func:`stg_order_items` drops, with the first rule broken."""
     return staging.rejected_order_items(_tables(spark, folder).order_items)
 
 
@@ -61,28 +65,34 @@ def rejected_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistics_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered order: durations, lateness, lateness score and freight ratio."""
     return logistics(_tables(spark, folder))
 
 
 def review_vs_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order kept by the logistics mart: mean review score beside lateness."""
     return review_points(_tables(spark, folder))
 
 
 def geo_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact customer state: mean signed delay in days and delivered orders."""
     t = _tables(spark, folder)
     return marts.geo_delivery_delay(staged_orders(t), t.customers)
 
 
 def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """The two-edge funnel from current status: purchased to shipped to delivered."""
     return marts.order_status_flow(staged_orders(_tables(spark, folder)))
 
 
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller: mean review, mean delivery days, delivered rows and two dense ranks."""
     t = _tables(spark, folder)
     return marts.seller_performance(staged_orders(t), staged_items(t), t.order_reviews)
 
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: first and second purchase, the gap in whole days, and a repeat flag."""
     t = _tables(spark, folder)
     return marts.customer_retention(staged_orders(t), t.customers)
 
@@ -91,18 +101,22 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sankey_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel edges as ``source``, ``target``, ``value``, sorted for a flow chart."""
     return reports.sankey_data(order_status_flow(spark, folder))
 
 
 def geo_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer states from most to least delayed, for a bar chart."""
     return reports.geo_delay(geo_delivery_delay(spark, folder))
 
 
 def review_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed orders as scatter points of lateness against mean review score."""
     return reports.review_latency(review_vs_latency(spark, folder))
 
 
 def review_latency_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scatter point kept independently with probability ``fraction``."""
     return reports.review_latency_sample(review_latency(spark, folder), 0.01, seed=42)
 
 
@@ -141,40 +155,49 @@ class _Lazy(dict):
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """The 23 declared not-null checks, one report row each."""
     return quality.not_null_checks(_Lazy(_tables(spark, folder)))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """The six declared uniqueness checks, one report row each."""
     return quality.unique_checks(_Lazy(_tables(spark, folder)))
 
 
 def check_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight declared positivity checks, one report row each."""
     return quality.positive_checks(_Lazy(_tables(spark, folder)))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged statuses outside the known list (exact match; NULL not counted)."""
     return quality.accepted_values(staged_orders(_tables(spark, folder)))
 
 
 def check_delivered_has_ts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders that still lack a delivery time after the estimate fill."""
     return quality.delivered_has_ts(staged_orders(_tables(spark, folder)))
 
 
 def check_freight_le_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose freight exceeds the price (rows with a NULL amount not counted)."""
     return quality.freight_le_price(staged_items(_tables(spark, folder)))
 
 
 def check_items_have_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged item rows whose order_id matches no staged order."""
     t = _tables(spark, folder)
     return quality.items_have_orders(staged_items(t), staged_orders(t))
 
 
 def check_no_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistics rows above mean + 3 sample deviations of the untrimmed baseline."""
     t = _tables(spark, folder)
     return quality.no_outliers(logistics(t), staged_orders(t))
 
 
 def check_review_score_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw review scores that are NULL or not a whole number from 1 to 5."""
     return quality.review_score_range(_tables(spark, folder).order_reviews)
 
 
@@ -182,101 +205,123 @@ def check_review_score_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact state: customer rows and an estimate of distinct persons."""
     return insights.approx_distinct_buyers_by_state(_tables(spark, folder).customers)
 
 
 def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact state: delivered orders and approximate median and 90th percentile of days."""
     t = _tables(spark, folder)
     return insights.approx_delivery_quantiles(staged_orders(t), t.customers)
 
 
 def review_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line review_score = intercept + slope * latency_days."""
     return insights.review_score_model(review_latency(spark, folder))
 
 
 def review_latency_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of lateness and review score over the scatter points."""
     return insights.review_latency_correlation(review_latency(spark, folder))
 
 
 def review_score_by_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per whole day early or late: orders, mean score and share of scores <= 2."""
     return insights.review_score_by_latency(review_latency(spark, folder))
 
 
 def cancellation_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and shares of canceled, unavailable and delivered orders (exact statuses)."""
     return insights.cancellation_share(staged_orders(_tables(spark, folder)))
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per exact status, dirty spellings included, with distinct ids and share."""
     return insights.status_distribution(staged_orders(_tables(spark, folder)))
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: qualifying orders, item value and freight spent, first and last purchase."""
     t = _tables(spark, folder)
     return insights.customer_lifetime_value(staged_orders(t), t.customers, staged_items(t))
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buying persons with a second purchase, and the mean wait for it."""
     return insights.repeat_purchase_rate(customer_retention(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat purchase per monthly cohort of first purchase."""
     return insights.cohort_retention(customer_retention(spark, folder))
 
 
 def geo_delay_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer postcode prefix: delivered orders, mean delay and the prefix's mean point."""
     t = _tables(spark, folder)
     return insights.geo_delay_by_zip(staged_orders(t), t.customers, t.geolocation)
 
 
 def region_delay_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders, mean delay and mean delivery days per macro-region."""
     t = _tables(spark, folder)
     return insights.region_delay_comparison(staged_orders(t), t.customers)
 
 
 def late_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact state: delivered orders, orders at least one whole day late, and the share."""
     t = _tables(spark, folder)
     return insights.late_share_by_state(staged_orders(t), t.customers)
 
 
 def stage_durations_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact state: mean hours in approval, handover to carrier and carrier transit."""
     t = _tables(spark, folder)
     return insights.stage_durations_by_state(staged_orders(t), t.customers)
 
 
 def freight_ratio_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact state: logistics rows, priced rows, mean freight ratio and total freight."""
     t = _tables(spark, folder)
     return insights.freight_ratio_by_state(logistics(t), t.customers)
 
 
 def monthly_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month: delivered rows, mean days, late share and mean freight ratio."""
     return insights.monthly_delivery_trend(logistics(_tables(spark, folder)))
 
 
 def category_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per English category: joined item rows, distinct orders, mean days and mean freight."""
     t = _tables(spark, folder)
     return insights.category_delivery_performance(staged_items(t), staged_products(t), logistics(t))
 
 
 def payment_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact payment type: payments, orders, total and mean value, mean installments."""
     return insights.payment_type_summary(_tables(spark, folder).order_payments)
 
 
 def seller_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact seller state: sellers with delivered orders, seller-order rows and mean days."""
     t = _tables(spark, folder)
     return insights.seller_state_delivery(staged_orders(t), staged_items(t), t.sellers)
 
 
 def cross_state_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery days and delay when seller and customer share a state, and when not."""
     t = _tables(spark, folder)
     return insights.cross_state_delivery(staged_orders(t), staged_items(t), t.sellers, t.customers)
 
 
 def delivery_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered seller-order row: great-circle km from seller to customer postcode."""
     t = _tables(spark, folder)
     return insights.delivery_distance(staged_orders(t), staged_items(t), t.sellers, t.customers, t.geolocation)
 
 
 def review_answer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review score: reviews, reviews with a comment, mean answer hours, late answers."""
     return insights.review_answer_lag(_tables(spark, folder).order_reviews)
 
 
@@ -284,42 +329,51 @@ def review_answer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def local_purchase_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged purchase time beside its São Paulo wall-clock time."""
     return lineage.local_purchase_time(staged_orders(_tables(spark, folder)))
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: item price total, freight total and item row count."""
     return lineage.order_totals(staged_items(_tables(spark, folder)))
 
 
 def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged items whose order id is absent from the staged orders, for quarantine."""
     t = _tables(spark, folder)
     return lineage.orphan_items(staged_items(t), staged_orders(t))
 
 
 def purchase_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every qualifying purchase of each person numbered 1, 2, ... in time order."""
     t = _tables(spark, folder)
     return lineage.purchase_sequence(staged_orders(t), t.customers)
 
 
 def duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids present more than once in the raw orders, and whether all copies agree."""
     return lineage.duplicate_orders(_tables(spark, folder).orders)
 
 
 def customer_state_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer rows whose state is not exactly a valid code, with a repaired code if any."""
     return lineage.customer_state_validation(_tables(spark, folder).customers)
 
 
 def payments_vs_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct raw order id: paid total against price plus freight of its raw items."""
     t = _tables(spark, folder)
     return lineage.payments_vs_items(t.orders, t.order_items, t.order_payments)
 
 
 def city_name_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct raw city text across three tables, with its normalized name."""
     t = _tables(spark, folder)
     return lineage.city_name_normalization(t.customers, t.sellers, t.geolocation)
 
 
 def iterative_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat the upper sigma trim of delivery days until a pass removes nothing."""
     return lineage.iterative_outlier_trim(spark, staged_orders(_tables(spark, folder)))
 
 
@@ -334,6 +388,7 @@ def _stream_of(spark: SparkSession, folder: str, name: str, schema):
 
 
 def status_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the two-edge funnel of a stream of raw order rows current."""
     from dispatchlens.session import new_work_dir
     from dispatchlens.streaming import streams
 
@@ -344,6 +399,7 @@ def status_flow_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_delay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the per-state delivery delay current as order rows stream in."""
     from dispatchlens.session import new_work_dir
     from dispatchlens.streaming import streams
 
@@ -354,6 +410,7 @@ def geo_delay_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows, distinct orders and delivered rows per UTC purchase day of a stream."""
     from dispatchlens.session import new_work_dir
     from dispatchlens.streaming import streams
 
@@ -364,6 +421,7 @@ def daily_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def items_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop re-sent item rows of a stream, keeping the first copy of each order line."""
     from dispatchlens.session import new_work_dir
     from dispatchlens.streaming import streams
 
@@ -391,15 +449,18 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seller_lateness_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and purchase month: delivered seller-order rows, late rows and late share."""
     t = _tables(spark, folder)
     return insights.seller_lateness_trend(staged_orders(t), staged_items(t))
 
 
 def installment_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact customer state: paid orders, orders paid in installments, share and mean paid total."""
     t = _tables(spark, folder)
     return insights.installment_share_by_state(t.orders, t.order_payments, t.customers)
 
 
 def freight_per_kg_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact customer state: freight paid per kilogram of product weight."""
     t = _tables(spark, folder)
     return insights.freight_per_kg_by_state(staged_orders(t), staged_items(t), t.products, t.customers)
