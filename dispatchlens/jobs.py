@@ -123,50 +123,35 @@ def review_latency_sample(spark: SparkSession, folder: str) -> DataFrame:
 # -- data-quality checks -----------------------------------------------------
 
 
-def models(t: Tables) -> dict[str, DataFrame]:
-    """Every checked model, computed from the raw tables, by its catalog name."""
-    orders, items = staged_orders(t), staged_items(t)
-    le = marts.logistics_efficiency(orders, items)
-    return {
-        "staging.orders": orders,
-        "staging.order_items": items,
-        "staging.products": staged_products(t),
-        "mart.logistics_efficiency": le,
-        "mart.review_vs_latency": marts.review_vs_latency(le, t.order_reviews),
-        "mart.geo_delivery_delay": marts.geo_delivery_delay(orders, t.customers),
-        "mart.order_status_flow": marts.order_status_flow(orders),
-        "mart.seller_performance": marts.seller_performance(orders, items, t.order_reviews),
-        "mart.customer_retention": marts.customer_retention(orders, t.customers),
+def models(t: Tables, names=None) -> dict[str, DataFrame]:
+    """Checked models computed from the raw tables, by catalog name; only ``names`` if given."""
+    builders = {
+        "staging.orders": lambda: staged_orders(t),
+        "staging.order_items": lambda: staged_items(t),
+        "staging.products": lambda: staged_products(t),
+        "mart.logistics_efficiency": lambda: logistics(t),
+        "mart.review_vs_latency": lambda: review_points(t),
+        "mart.geo_delivery_delay": lambda: marts.geo_delivery_delay(staged_orders(t), t.customers),
+        "mart.order_status_flow": lambda: marts.order_status_flow(staged_orders(t)),
+        "mart.seller_performance": lambda: marts.seller_performance(staged_orders(t), staged_items(t), t.order_reviews),
+        "mart.customer_retention": lambda: marts.customer_retention(staged_orders(t), t.customers),
     }
-
-
-class _Lazy(dict):
-    """Builds each model only when a check asks for it."""
-
-    def __init__(self, t: Tables):
-        super().__init__()
-        self._t = t
-        self._all = None
-
-    def __missing__(self, key):
-        if self._all is None:
-            self._all = models(self._t)
-        return self._all[key]
+    return {n: build() for n, build in builders.items() if names is None or n in names}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The 23 declared not-null checks, one report row each."""
-    return quality.not_null_checks(_Lazy(_tables(spark, folder)))
+    return quality.not_null_checks(models(_tables(spark, folder), quality.NOT_NULL))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The six declared uniqueness checks, one report row each."""
-    return quality.unique_checks(_Lazy(_tables(spark, folder)))
+    return quality.unique_checks(models(_tables(spark, folder), quality.UNIQUE))
 
 
 def check_positive(spark: SparkSession, folder: str) -> DataFrame:
     """The eight declared positivity checks, one report row each."""
-    return quality.positive_checks(_Lazy(_tables(spark, folder)))
+    return quality.positive_checks(models(_tables(spark, folder), quality.POSITIVE))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
