@@ -449,3 +449,9 @@ def freight_per_kg_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per exact customer state: freight paid per kilogram of product weight."""
     t = _tables(spark, folder)
     return insights.freight_per_kg_by_state(staged_orders(t), staged_items(t), t.products, t.customers)
+
+
+def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and purchase month: mean review score beside the late share."""
+    t = _tables(spark, folder)
+    return insights.seller_review_trend(staged_orders(t), staged_items(t), t.order_reviews)

@@ -571,3 +571,25 @@ def freight_per_kg_by_state(
         "total_weight_kg",
         _share(F.col("_wf"), F.col("total_weight_kg")).alias("freight_per_kg"),
     )
+
+
+def seller_review_trend(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: mean review score beside the late share.
+
+    Rows are the delivered seller-order pairs of the seller mart.  Reviews
+    are averaged per order first, so an order with two reviews counts once,
+    and the late share counts pairs with an estimate.  Both aggregations
+    combine map-side, so a hot seller costs no single task.
+    """
+    from dispatchlens.plans.marts import review_means
+
+    pairs = delivered_seller_orders(orders, items).join(review_means(reviews), "order_id", "left")
+    c = pairs.groupBy("seller_id", month_text("order_purchase_ts_utc").alias("purchase_month")).agg(
+        _count().alias("pairs"),
+        F.avg("review_score").alias("avg_review_score"),
+        F.count_if(F.col("delay_days") > 0).alias("_late"),
+        F.count("delay_days").alias("_known"),
+    )
+    return c.select(
+        "seller_id", "purchase_month", "pairs", "avg_review_score", _share(F.col("_late"), F.col("_known")).alias("late_share")
+    )
