@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispatchlens.session import checkpointed
+
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the row's position inside its partition below it.
 _ROW_BITS = 33
@@ -34,14 +36,31 @@ def _placed(df: DataFrame, order: Sequence[Column], num_partitions: int) -> Data
     """
     ordered = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
     with_id = ordered.withColumn("_id", F.monotonically_increasing_id())
-    return (
+    return checkpointed(
         with_id.withColumn("_p", F.shiftright(F.col("_id"), _ROW_BITS))
         .withColumn("_i", F.col("_id").bitwiseAND(F.lit(_ROW_MASK)))
         .drop("_id")
-        .checkpoint(eager=True)
     )
 
 
+def number_rows(df: DataFrame, order: Sequence[str], out_col: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``: 0, 1, 2, ... over all rows in ``order``, NULLs first.
+
+    Equal rows are told apart by where they lie, so that many copies of one row spread over
+    several partitions; they take neighbouring numbers in any order.
+    """
+    n = _partitions(df, num_partitions)
+    keyed = df.withColumn("_tie", F.monotonically_increasing_id())
+    placed = _placed(keyed, [*(F.col(c).asc_nulls_first() for c in order), F.col("_tie")], n)
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_p").agg(F.count(F.lit(1)).alias("_c")).select(
+        "_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off")
+    )
+    # one row per partition: the size of this side is bounded by ``n``
+    joined = placed.join(F.broadcast(offsets), "_p")
+    return joined.withColumn(out_col, F.col("_off") + F.col("_i")).drop("_p", "_i", "_off", "_tie")
+
+
 def dense_rank(
     df: DataFrame,
     value: str,

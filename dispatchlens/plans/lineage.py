@@ -21,6 +21,7 @@ from dispatchlens.operators.ranking import number_within_groups
 from dispatchlens.operators.relational import order_totals as _order_totals
 from dispatchlens.operators.relational import delivered, orphans, union_all
 from dispatchlens.plans.marts import qualifying_purchases
+from dispatchlens.session import checkpointed
 
 
 def local_purchase_time(orders: DataFrame, zone: str = "America/Sao_Paulo") -> DataFrame:
@@ -141,7 +142,7 @@ def iterative_outlier_trim(spark: SparkSession, orders: DataFrame, sigmas: float
     ``max_passes``.
     """
     hist = delivery_days_histogram(orders).select(F.col("days").cast("long").alias("d"), "rows")
-    hist = hist.checkpoint(eager=True)
+    hist = checkpointed(hist)
     limit = None
     out = []
     for iteration in range(1, max_passes + 1):

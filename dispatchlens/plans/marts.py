@@ -23,6 +23,7 @@ from dispatchlens.operators.relational import (
     status_in,
 )
 from dispatchlens.operators.stats import trim_upper_outliers
+from dispatchlens.session import checkpointed
 
 LOGISTICS_COLUMNS = (
     "order_id",
@@ -186,7 +187,7 @@ def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame)
         F.count(F.lit(1)).alias("delivered_orders"),
     )
     # both ranks and the output read the per-seller rows; cut the lineage once
-    per_seller = per_seller.checkpoint(eager=True)
+    per_seller = checkpointed(per_seller)
     ranked = dense_rank(per_seller, "avg_delivery_days", "fulfillment_speed_rank")
     ranked = dense_rank(ranked, "avg_review_score", "review_score_rank", descending=True)
     return ranked.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the models rely on for correct results or for a sound plan.
 # Timestamps in the exports are zone-less clock time read as UTC, so the
@@ -13,6 +13,7 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply the settings the models need; returns the same session."""
     for key, value in REQUIRED_CONF.items():
@@ -21,23 +22,26 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and the work folders of streaming queries.
 
-    Work folders of streaming queries and lineage cuts live below it, so they
-    survive the loss of an executor.  The setting is read from the session;
-    a job never invents a machine-local folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Where that is not set,
+    a folder inside the warehouse is used, which every executor can read as well.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir) before running"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and go on from there."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
