@@ -57,8 +57,11 @@ def stg_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw item rows that :func:`stg_order_items` drops, with the first rule broken."""
-    return staging.rejected_order_items(_tables(spark, folder).order_items)
+    """Store the raw item rows that :func:`stg_order_items` drops, with the first rule broken, as ``quarantine.order_items``."""
+    from dispatchlens.sources.catalog import read_table, write_table
+
+    write_table(staging.rejected_order_items(_tables(spark, folder).order_items), "quarantine", "order_items")
+    return read_table(spark, "quarantine", "order_items")
 
 
 # -- marts -------------------------------------------------------------------
@@ -369,7 +372,7 @@ def _stream_of(spark: SparkSession, folder: str, name: str, schema):
     from dispatchlens.streaming.streams import parquet_stream
     from dispatchlens.tables import PARQUET_NAMES
 
-    return parquet_stream(spark, folder, schema, f"{PARQUET_NAMES[name]}.parquet")
+    return parquet_stream(spark, folder, PARQUET_NAMES[name], schema)
 
 
 def status_flow_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,18 +65,6 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Hint a broadcast only when the frame is proven small.
-
-    Counts the frame (meant for lookup tables) and returns it with a
-    broadcast hint when it has at most ``max_rows`` rows; larger frames are
-    returned unchanged and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", salts: int = 16) -> DataFrame:
     """Many-to-one join that stays balanced when one key holds a large share of ``big``.
 

@@ -73,12 +73,17 @@ def approx_delivery_quantiles(orders: DataFrame, customers: DataFrame, accuracy:
 # -- review score against lateness -------------------------------------------
 
 
+def _varies(c):
+    """Whether a column holds two different values; false for no rows."""
+    return F.coalesce(F.min(c) < F.max(c), F.lit(False))
+
+
 def review_score_model(points: DataFrame) -> DataFrame:
     """Least-squares line review_score = intercept + slope * latency_days.
 
     Closed form from one aggregate: slope = cov / var(latency), intercept
     from the means, r squared = corr squared.  NULL when fewer than two
-    rows or latency is constant.
+    rows or latency is constant; r squared also when the score is.
     """
     x, y = F.col("latency_days"), F.col("review_score")
     s = points.agg(
@@ -87,15 +92,17 @@ def review_score_model(points: DataFrame) -> DataFrame:
         F.var_samp(x).alias("_varx"),
         F.avg(x).alias("_mx"),
         F.avg(y).alias("_my"),
-        F.corr(x, y).alias("_r"),
+        F.var_samp(y).alias("_vary"),
+        _varies(x).alias("_x_varies"),
+        _varies(y).alias("_y_varies"),
     )
-    ok = (F.col("rows") >= 2) & (F.col("_varx") > 0)
+    ok = F.col("_x_varies")
     slope = F.when(ok, F.col("_cov") / F.col("_varx"))
     return s.select(
         "rows",
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         slope.alias("slope"),
-        F.when(ok, F.col("_r") * F.col("_r")).alias("r_squared"),
+        F.when(ok & F.col("_y_varies"), F.col("_cov") * F.col("_cov") / F.col("_varx") / F.col("_vary")).alias("r_squared"),
     )
 
 
@@ -104,16 +111,16 @@ def review_latency_correlation(points: DataFrame) -> DataFrame:
     x, y = F.col("latency_days"), F.col("review_score")
     s = points.agg(
         _count().alias("pairs"),
-        F.corr(x, y).alias("_r"),
-        F.var_samp(x).alias("_vx"),
-        F.var_samp(y).alias("_vy"),
+        F.covar_samp(x, y).alias("_cov"),
+        F.stddev_samp(x).alias("_sx"),
+        F.stddev_samp(y).alias("_sy"),
+        (_varies(x) & _varies(y)).alias("_varies"),
         F.avg(x).alias("mean_latency_days"),
         F.avg(y).alias("mean_review_score"),
     )
-    ok = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return s.select(
         "pairs",
-        F.when(ok, F.col("_r")).alias("correlation"),
+        F.when(F.col("_varies"), F.col("_cov") / F.col("_sx") / F.col("_sy")).alias("correlation"),
         "mean_latency_days",
         "mean_review_score",
     )
@@ -322,43 +329,37 @@ def category_delivery_performance(items: DataFrame, products: DataFrame, logisti
 
     Each item joins every staged product row of its product (a product
     repeated by a duplicate translation counts twice) and every logistics
-    row of its order.  Sums are taken per product before the product join,
-    so a product holding a large share of items is combined map-side; the
-    distinct-order count joins distinct (product, order) pairs by salted
-    join.
+    row of its order.  Items are summed per order and product first, which
+    meets the products by salted join, because one product may hold a large
+    share of the items.
     """
     le = logistics.select("order_id", "delivery_days_actual")
-    rows = items.select("order_id", "product_id", "freight_value").join(le, "order_id", "inner")
-    per_product = rows.groupBy("product_id").agg(
-        _count().alias("_rows"),
-        F.sum("delivery_days_actual").alias("_days"),
-        F.count("delivery_days_actual").alias("_days_n"),
-        F.sum("freight_value").alias("_freight"),
-    )
-    cats = products.select("product_id", "product_category_name_en")
-    sums = (
-        per_product.join(cats, "product_id", "inner")
-        .groupBy("product_category_name_en")
+    per_pair = (
+        items.select("order_id", "product_id", "freight_value")
+        .join(le, "order_id", "inner")
+        .groupBy("order_id", "product_id")
         .agg(
-            F.sum("_rows").alias("item_rows"),
-            F.sum("_days").alias("_days"),
-            F.sum("_days_n").alias("_days_n"),
-            F.sum("_freight").alias("_freight"),
+            _count().alias("_rows"),
+            F.sum("delivery_days_actual").alias("_days"),
+            F.count("delivery_days_actual").alias("_days_n"),
+            F.sum("freight_value").alias("_freight"),
         )
     )
-    pairs = rows.select("product_id", "order_id").distinct()
-    orders = (
-        salted_join(pairs, cats, "product_id")
-        .groupBy("product_category_name_en")
-        .agg(F.count_distinct("order_id").alias("orders"))
+    sums = ("_rows", "_days", "_days_n", "_freight")
+    per_order = (
+        salted_join(per_pair, products.select("product_id", "product_category_name_en"), "product_id")
+        .groupBy("product_category_name_en", "order_id")
+        .agg(*(F.sum(c).alias(c) for c in sums))
     )
-    j = sums.join(orders, sums["product_category_name_en"].eqNullSafe(orders["product_category_name_en"]), "inner")
-    return j.select(
-        sums["product_category_name_en"],
-        F.col("item_rows"),
-        F.col("orders"),
+    per_category = per_order.groupBy("product_category_name_en").agg(
+        F.count("order_id").alias("orders"), *(F.sum(c).alias(c) for c in sums)
+    )
+    return per_category.select(
+        "product_category_name_en",
+        F.col("_rows").alias("item_rows"),
+        "orders",
         (F.col("_days") / F.col("_days_n")).alias("avg_delivery_days"),
-        (F.col("_freight") / F.col("item_rows")).alias("avg_freight"),
+        (F.col("_freight") / F.col("_rows")).alias("avg_freight"),
     )
 
 
@@ -436,15 +437,14 @@ def delivery_distance(
     Each prefix's point is the mean of its geolocation rows.  Points are
     attached to the sellers and customers dimensions first; the seller side
     then meets the rows by salted join, because one seller holds a large
-    share of them.
+    share of them, and so do the customers of a busy postcode.
     """
     points = postcode_points(geolocation)
     seller_pts = sellers.select("seller_id", "seller_zip_code_prefix").join(
         points, F.col("seller_zip_code_prefix").eqNullSafe(points["zip_code_prefix"]), "left"
     ).select("seller_id", F.col("lat").alias("_slat"), F.col("lng").alias("_slng"))
-    cust_pts = customers.select("customer_id", "customer_zip_code_prefix").join(
-        points, F.col("customer_zip_code_prefix").eqNullSafe(points["zip_code_prefix"]), "left"
-    ).select("customer_id", F.col("lat").alias("_clat"), F.col("lng").alias("_clng"))
+    placed = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+    cust_pts = salted_join(placed, points, "zip_code_prefix", "left").select("customer_id", F.col("lat").alias("_clat"), F.col("lng").alias("_clng"))
     rows = delivered_seller_orders(orders, items).select(
         "order_id", "seller_id", "customer_id", "delivery_days"
     )

@@ -6,6 +6,8 @@ flags; they keep row grain and never collect anything.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +105,7 @@ def payments_vs_items(orders: DataFrame, items: DataFrame, payments: DataFrame)
     )
     j = ids.join(paid, "order_id", "left").join(billed, "order_id", "left")
     matched = F.coalesce(
-        F.abs(F.col("payment_total") - F.col("items_total")) <= MATCH_TOLERANCE, F.lit(False)
+        F.round(F.abs(F.col("payment_total") - F.col("items_total")), 6) <= MATCH_TOLERANCE, F.lit(False)
     )
     return j.select("order_id", "payment_total", "items_total", matched.alias("matched"))
 
@@ -131,21 +133,21 @@ def delivery_days_histogram(orders: DataFrame) -> DataFrame:
     return d.where(F.col("days").isNotNull()).groupBy("days").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def iterative_outlier_trim(spark: SparkSession, orders: DataFrame, sigmas: float = 3.0, max_passes: int = 1000) -> DataFrame:
+def iterative_outlier_trim(spark: SparkSession, orders: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Repeat the upper sigma trim of delivery days until a pass removes nothing.
 
     The days are whole numbers, so the input is first reduced to a
     histogram of (days, rows) - one shuffle over the orders - and every pass
     aggregates that histogram.  Sums are exact integers, so mean and sample
     deviation carry a single rounding.  Each pass returns one row of
-    statistics to the driver; the number of passes is small and bounded by
-    ``max_passes``.
+    statistics to the driver.  Every pass but the last removes at least one
+    distinct value, so the loop ends by itself.
     """
     hist = delivery_days_histogram(orders).select(F.col("days").cast("long").alias("d"), "rows")
     hist = checkpointed(hist)
     limit = None
     out = []
-    for iteration in range(1, max_passes + 1):
+    for iteration in itertools.count(1):
         current = hist if limit is None else hist.where(F.col("d") <= F.lit(limit))
         n, s1, s2 = current.agg(
             F.sum("rows"),

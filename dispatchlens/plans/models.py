@@ -4,9 +4,8 @@ Training and scoring are distributed: features are built with DataFrame
 operations, and the gradient-boosted trees learn from partitioned data.
 Only facts known when the order is placed are used - the promised
 delivery days, price, freight, the customer's state and postcode region,
-the purchase time, the order's items and sellers, and each seller's
-lateness rate over the training period - never carrier or delivery times,
-lateness or reviews of the scored orders.
+the purchase time, and the order's items and sellers - never carrier or
+delivery times, lateness or reviews.
 """
 
 from __future__ import annotations
@@ -35,8 +34,6 @@ NUMERIC_FEATURES = (
     "item_rows",
     "sellers",
     "max_item_price",
-    "seller_late_rate",
-    "seller_train_orders",
 )
 
 
@@ -71,20 +68,6 @@ def _examples(logistics: DataFrame, customers: DataFrame, items: DataFrame) -> D
     return ex.join(cust, "customer_id", "left").join(basket, "order_id", "left")
 
 
-def _seller_history(train: DataFrame, items: DataFrame) -> DataFrame:
-    """Per seller: share of its training orders that arrived late, and their number."""
-    pairs = items.select("order_id", "seller_id").distinct()
-    per_seller = (
-        pairs.join(train.select("order_id", "label"), "order_id", "inner")
-        .groupBy("seller_id")
-        .agg(F.avg("label").alias("_rate"), F.count(F.lit(1)).alias("_n"))
-    )
-    per_order = pairs.join(per_seller, "seller_id", "inner").groupBy("order_id").agg(
-        F.max("_rate").alias("seller_late_rate"), F.max("_n").cast("double").alias("seller_train_orders")
-    )
-    return per_order
-
-
 def late_delivery_model(
     logistics: DataFrame,
     customers: DataFrame,
@@ -101,10 +84,9 @@ def late_delivery_model(
     cutoff = F.to_timestamp(F.lit(split))
     train = ex.where(F.col("order_purchase_ts_utc") < cutoff)
     test = ex.where(F.col("order_purchase_ts_utc") >= cutoff)
-    history = _seller_history(train, items)
     # trees split on a sentinel for unknown values; NaN is not allowed in their input
-    train = train.join(history, "order_id", "left").fillna(MISSING, subset=list(NUMERIC_FEATURES))
-    test = test.join(history, "order_id", "left").fillna(MISSING, subset=list(NUMERIC_FEATURES))
+    train = train.fillna(MISSING, subset=list(NUMERIC_FEATURES))
+    test = test.fillna(MISSING, subset=list(NUMERIC_FEATURES))
 
     state = StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep")
     features = VectorAssembler(

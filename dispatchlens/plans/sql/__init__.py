@@ -1,9 +1,8 @@
-"""Reference SQL of the models, for DuckDB, used to test the Spark jobs.
+"""Reference SQL of the analyses, for DuckDB, used to test the Spark jobs.
 
-Each ``<name>.sql`` file holds one SELECT over the raw table names and over
-other models, which its first line lists as ``-- uses: a, b``.
-:func:`reference_sql` inlines those models as common table expressions, so
-the returned text runs on its own over the raw tables.
+Each ``<name>.sql`` file holds one SELECT over the raw table names and over other models, which its
+first line lists as ``-- uses: a, b``. :func:`reference_sql` inlines those that have SQL themselves.
+The others, such as the staged tables, are read as tables: :func:`models_read` names them.
 """
 
 from __future__ import annotations
@@ -31,13 +30,20 @@ def available() -> list[str]:
 
 def _order(name: str, seen: dict[str, None]) -> None:
     for dep in _read(name)[0]:
-        if dep not in seen:
+        if dep not in seen and dep in available():
             _order(dep, seen)
     seen.setdefault(name, None)
 
 
+def models_read(name: str) -> list[str]:
+    """The models without SQL that the SQL of ``name`` reads as tables."""
+    seen: dict[str, None] = {}
+    _order(name, seen)
+    return sorted({dep for n in seen for dep in _read(n)[0]} - set(available()))
+
+
 def reference_sql(name: str) -> str:
-    """Self-contained DuckDB SQL for model ``name``."""
+    """DuckDB SQL for ``name`` over the raw tables and the models of :func:`models_read`."""
     seen: dict[str, None] = {}
     _order(name, seen)
     deps = [n for n in seen if n != name]

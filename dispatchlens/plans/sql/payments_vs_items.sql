@@ -8,7 +8,7 @@ i AS (
   FROM order_items GROUP BY order_id
 )
 SELECT ids.order_id, p.payment_total, i.items_total,
-  COALESCE(abs(p.payment_total - i.items_total) <= 0.01, false) AS matched
+  COALESCE(round(abs(p.payment_total - i.items_total), 6) <= 0.01, false) AS matched
 FROM ids
 LEFT JOIN p ON ids.order_id = p.order_id
 LEFT JOIN i ON ids.order_id = i.order_id

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions import blank_to_null, impute_delivery, is_missing, parse_ts, valid_amounts
-from dispatchlens.operators.relational import broadcast_if_small
 
 # Raw timestamp columns of the orders export and their staged names.
 ORDER_TIMESTAMPS = (
@@ -149,7 +148,7 @@ def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.col("product_category_name_english").cast("string").alias("_en"),
     )
     joined = products.join(
-        broadcast_if_small(lookup),
+        lookup,
         products["product_category_name"] == F.col("_cat"),
         "left",
     )

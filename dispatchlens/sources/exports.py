@@ -63,10 +63,6 @@ REQUIRED_COLUMNS = {
     "geolocation": (),
 }
 
-# Exports without free text; they can be split across tasks.
-SPLITTABLE = {"orders", "order_items", "order_payments", "geolocation", "sellers", "customers"}
-
-
 def read_csv(
     spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
@@ -147,7 +143,13 @@ def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 ORDER_KEYED = ("orders", "order_items", "order_reviews", "order_payments")
 
 
-def ingest(spark: SparkSession, raw_dir: str, layer: str = "raw", order_buckets: int | None = None) -> DataFrame:
+def ingest(
+    spark: SparkSession,
+    raw_dir: str,
+    layer: str = "raw",
+    order_buckets: int | None = None,
+    single_line: Sequence[str] = (),
+) -> DataFrame:
     """Load the nine exports into ``layer``, replacing any earlier load.
 
     Nothing is written unless every file is present and carries its
@@ -156,6 +158,10 @@ def ingest(spark: SparkSession, raw_dir: str, layer: str = "raw", order_buckets:
     stored bucketed on ``order_id`` so that the marts join and aggregate
     them per order without shuffling.  Returns the row count of each
     stored table.
+
+    Any quoted field may hold line breaks, so a file is read by one task: deliver a large
+    export as a folder of files under the export's name.  Files of the tables named in
+    ``single_line``, which must have no such fields, are split between tasks.
     """
     missing = missing_files(spark, raw_dir)
     if missing:
@@ -166,7 +172,7 @@ def ingest(spark: SparkSession, raw_dir: str, layer: str = "raw", order_buckets:
         raise MissingColumns(f"required columns missing from raw exports: {text}")
     ensure_layer(spark, layer)
     for table, file in RAW_FILES.items():
-        df = read_csv(spark, f"{raw_dir.rstrip('/')}/{file}", multiline=table not in SPLITTABLE)
+        df = read_csv(spark, f"{raw_dir.rstrip('/')}/{file}", multiline=table not in single_line)
         bucketed = order_buckets and table in ORDER_KEYED
         write_table(df, layer, table, ("order_id", order_buckets) if bucketed else None)
     return row_counts(spark, [f"{layer}.{t}" for t in RAW_FILES])

@@ -52,9 +52,20 @@ ITEMS_SCHEMA = T.StructType(
 )
 
 
-def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*") -> DataFrame:
-    """Rows of the Parquet files landing in ``folder`` whose names match ``file_glob``."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
+def parquet_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of ``<table>.parquet`` in ``folder``, which may be one file or a folder where part files land."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if _file_system(spark, path).getFileStatus(_path(spark, path)).isDirectory():
+        return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+
+
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def run_until_caught_up(query) -> None:
@@ -86,6 +97,9 @@ def ingest_order_files(
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", null_value)
+        # columns go by name: a file with another header fails instead of loading into the wrong columns
+        .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -107,7 +121,9 @@ def _complete_to_parquet(agg: DataFrame, result_root: str, checkpoint: str, sche
 
     Micro-batch ``n`` writes ``result_root/batch-n`` (a retried batch
     rewrites only its own folder), and the latest folder is the current
-    result.  Returns that result, or an empty frame when no batch ran.
+    result.  A run without new files returns the result of the run before.
+    Folders that this run wrote and then replaced are deleted.  Returns an
+    empty frame if nothing has ever arrived.
     """
     spark = agg.sparkSession
     written: list[int] = []
@@ -125,9 +141,13 @@ def _complete_to_parquet(agg: DataFrame, result_root: str, checkpoint: str, sche
         .start()
     )
     run_until_caught_up(query)
-    if not written:
+    files = _file_system(spark, result_root)
+    for batch_id in sorted(set(written))[:-1]:
+        files.delete(_path(spark, f"{result_root}/batch-{batch_id:09d}"), True)
+    stored = files.globStatus(_path(spark, f"{result_root}/batch-*/_SUCCESS"))
+    if not stored:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{result_root}/batch-{max(written):09d}")
+    return spark.read.parquet(max(found.getPath().getParent().toString() for found in stored))
 
 
 def status_flow_stream(spark: SparkSession, orders: DataFrame, output_path: str, checkpoint: str) -> DataFrame:

@@ -100,7 +100,7 @@ def test_seller_ranks_distributed_path_agrees(fx, staged):
     from dispatchlens.operators import ranking
 
     per_seller = marts.seller_performance(*staged, fx.reviews)
-    forced = ranking.dense_rank(per_seller.drop("fulfillment_speed_rank"), "avg_delivery_days", "fulfillment_speed_rank", single_task_limit=0)
+    forced = ranking.dense_rank(per_seller.drop("fulfillment_speed_rank"), "avg_delivery_days", "fulfillment_speed_rank")
     a = sorted((r.seller_id, r.fulfillment_speed_rank) for r in per_seller.collect())
     b = sorted((r.seller_id, r.fulfillment_speed_rank) for r in forced.collect())
     assert a == b

@@ -37,8 +37,8 @@ def test_dense_rank_paths_equal_window(spark):
         want = sorted(
             map(tuple, df.withColumn("r", F.dense_rank().over(Window.orderBy(order)).cast("long")).collect())
         , key=str)
-        for limit in (0, 1_000_000):
-            got = dense_rank(df, "v", "r", descending=descending, num_partitions=5, single_task_limit=limit)
+        for partitions in (1, 5):
+            got = dense_rank(df, "v", "r", descending=descending, num_partitions=partitions)
             assert sorted(map(tuple, got.select("seller", "v", "r").collect()), key=str) == want
 
 
