@@ -458,3 +458,9 @@ def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller and purchase month: mean review score beside the late share."""
     t = _tables(spark, folder)
     return insights.seller_review_trend(staged_orders(t), staged_items(t), t.order_reviews)
+
+
+def category_review_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per English category: how much lower buyers rate late orders than those on time."""
+    t = _tables(spark, folder)
+    return insights.category_review_gap(review_points(t), staged_items(t), staged_products(t))

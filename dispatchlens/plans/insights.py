@@ -593,3 +593,27 @@ def seller_review_trend(orders: DataFrame, items: DataFrame, reviews: DataFrame)
     return c.select(
         "seller_id", "purchase_month", "pairs", "avg_review_score", _share(F.col("_late"), F.col("_known")).alias("late_share")
     )
+
+
+def category_review_gap(points: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per English category: orders late and on time, their mean reviews, and how much lower late ones score.
+
+    ``points`` are the reviewed orders with their lateness.  An order counts once in each category that one of
+    its items belongs to; a NULL category is one of its own.  A mean without orders is NULL, and so is its gap.
+    """
+    lines = items.select("order_id", "product_id").distinct()
+    categories = products.select("product_id", "product_category_name_en")
+    placed = salted_join(lines, categories, "product_id").select("order_id", "product_category_name_en").distinct()
+    late = F.coalesce(F.col("latency_days") > 0, F.lit(False))
+    gap = F.col("avg_score_on_time") - F.col("avg_score_late")
+    return (
+        points.join(placed, "order_id")
+        .groupBy("product_category_name_en")
+        .agg(
+            F.count_if(late).alias("late_orders"),
+            F.count_if(~late).alias("on_time_orders"),
+            F.avg(F.when(late, F.col("review_score"))).alias("avg_score_late"),
+            F.avg(F.when(~late, F.col("review_score"))).alias("avg_score_on_time"),
+        )
+        .withColumn("review_gap", gap)
+    )

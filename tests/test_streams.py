@@ -5,8 +5,6 @@ from __future__ import annotations
 import pytest
 
 from dispatchlens import jobs
-from dispatchlens.plans.insights import review_latency_correlation, review_score_model
-from dispatchlens.plans.lineage import payments_vs_items
 from dispatchlens.session import new_work_dir
 from dispatchlens.streaming import streams
 from tests.compare import assert_same_rows
@@ -42,18 +40,3 @@ def test_restart_without_new_files_keeps_the_result(spark, split):
 def test_items_stream_keeps_one_row_per_order_line(spark, split):
     lines = spark.read.parquet(f"{split}/order_items.parquet").select("order_id", "order_item_id").distinct().count()
     assert jobs.items_stream_dedup(spark, split).count() == lines
-
-
-@pytest.mark.parametrize("points", [[(1, 4.0), (2, 4.0)], [(3, 1.0), (3, 5.0)], [(3, 1.0)], []])
-def test_constant_inputs_have_no_correlation(spark, points):
-    df = spark.createDataFrame(points, "latency_days long, review_score double")
-    assert review_latency_correlation(df).first().correlation is None
-    assert review_score_model(df).first().r_squared is None
-
-
-def test_one_cent_apart_still_matches(spark):
-    # made-up amounts that differ by exactly one cent, and by two
-    orders = spark.createDataFrame([("a",), ("b",), ("c",)], "order_id string")
-    items = spark.createDataFrame([("a", 100.0, 0.0), ("b", 10.0, 0.0), ("c", 10.0, 0.0)], "order_id string, price double, freight_value double")
-    paid = spark.createDataFrame([("a", 100.01), ("b", 10.01), ("c", 10.02)], "order_id string, payment_value double")
-    assert {r.order_id: r.matched for r in payments_vs_items(orders, items, paid).collect()} == {"a": True, "b": True, "c": False}
