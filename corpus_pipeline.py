@@ -19,10 +19,10 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs certified on the labelled ones."""
-    signals = quality.with_signals(docs)
-    narrow = checkpointed(signals.select("doc_id", "lang", "base_failed", *quality.CUTOFFS))
-    cutoffs = quality.fit_cutoffs(narrow, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.judge(signals, cutoffs).where("kept").select(*docs.columns)
+    signals = checkpointed(quality.with_signals(docs).select("doc_id", "lang", "base_failed", *quality.CUTOFFS))
+    cutoffs = quality.fit_cutoffs(signals, spark.read.parquet(f"{folder}/labels.parquet"))
+    kept = quality.judge(signals, cutoffs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

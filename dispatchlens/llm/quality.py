@@ -78,7 +78,7 @@ def with_signals(docs: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("n_symbols", F.char_length(F.regexp_replace(t, r"[^#*$%&|<>]+", "")).cast("long"))
         .withColumn("n_marks", F.char_length(F.regexp_replace(t, r"[\p{L}\p{M}\p{N}\x09-\x0D ]+", "")).cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("n_repeat_words", _repeat_words(F.col("_words")).cast("long"))
+        .withColumn("n_repeat_words", _bound(F.col("_words"), _repeat_words).cast("long"))
         .withColumn("marks_per_word", F.coalesce(F.expr("try_divide(n_marks, n_words)"), F.lit(0.0)))
         .withColumn("repeat_share", F.coalesce(F.expr("try_divide(n_repeat_words, n_words)"), F.lit(0.0)))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
