@@ -138,21 +138,22 @@ def full_refresh(spark: SparkSession, raw_dir: str, order_buckets: int | None =
     return raw_counts.unionByName(mart_counts)
 
 
-def append_raw_batch(batch: Mapping[str, DataFrame], raw_layer: str = "raw") -> None:
-    """Append newly exported rows to the stored raw tables."""
+def append_raw_batch(batch: Mapping[str, DataFrame], raw_layer: str = "raw", load: str | None = None) -> None:
+    """Append newly exported rows to the stored raw tables; those appended before under the name ``load`` are left out."""
     for table, df in batch.items():
-        append_table(df, raw_layer, table)
+        append_table(df, raw_layer, table, load)
 
 
 def incremental_mart_refresh(
-    spark: SparkSession, batch: Mapping[str, DataFrame], raw_layer: str = "raw"
+    spark: SparkSession, batch: Mapping[str, DataFrame], raw_layer: str = "raw", load: str | None = None
 ) -> DataFrame:
     """Append a raw batch and bring the six marts up to date.
 
     The three-sigma cutoff, the seller ranks and each person's first two
     purchases depend on all rows, so the marts are rebuilt from the full raw
-    tables; the result equals a full rebuild row for row.
+    tables; the result equals a full rebuild row for row.  Name the batch with
+    ``load`` so that a run repeated after a stop appends no row twice.
     """
-    append_raw_batch(batch, raw_layer)
+    append_raw_batch(batch, raw_layer, load)
     counts = mart_refresh(spark, raw_layer)
     return counts.where("table_name LIKE 'mart.%'")

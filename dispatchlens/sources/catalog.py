@@ -11,11 +11,14 @@ unreferenced folder behind.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dispatchlens.sources.files import file_system, hadoop_path
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -40,6 +43,17 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a table: its location, buckets and so on."""
+    rows = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()]
+    return dict(rows[rows.index(("# Detailed Table Information", "")) :])
+
+
+def _definition(spark: SparkSession, name: str) -> tuple:
+    details = _details(spark, name)
+    return spark.table(name).schema.simpleString(), *(details.get(k) for k in ("Num Buckets", "Bucket Columns", "Sort Columns"))
+
+
 def point_table(spark: SparkSession, layer: str, name: str, path: str, schema_ddl: str) -> None:
     """Point ``layer.name`` at the Parquet folder ``path``, creating the table if needed."""
     full = f"{layer}.{name}"
@@ -88,18 +102,47 @@ def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int]
         .saveAsTable(pending)
     )
     full = f"{layer}.{name}"
+    # external tables: dropping an entry keeps its files
     if table_exists(spark, full):
-        # external tables: dropping the entry keeps the earlier version's files
+        if _definition(spark, full) == _definition(spark, pending):
+            spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION '{path}'")
+            spark.sql(f"REFRESH TABLE {_quote(full)}")
+            spark.sql(f"DROP TABLE {_quote(pending)}")
+            return path
         spark.sql(f"DROP TABLE {_quote(full)}")
     spark.sql(f"ALTER TABLE {_quote(pending)} RENAME TO {_quote(full)}")
     return path
 
 
-def append_table(df: DataFrame, layer: str, name: str) -> None:
-    """Append the rows of ``df`` to the existing table ``layer.name``, by column name."""
-    target = f"{layer}.{name}"
-    columns = df.sparkSession.table(target).columns
-    df.select(*columns).write.insertInto(target)
+def append_table(df: DataFrame, layer: str, name: str, load: str | None = None) -> None:
+    """Append the rows of ``df`` to the existing table ``layer.name``, by column name.
+
+    ``load`` names this set of rows (letters, digits, ``-``, ``_``).  Appending under a name that the
+    table already holds adds nothing, so a job stopped partway can simply run again: the rows are
+    first written in full to a folder that readers skip, then their files are moved
+    into the table, and a repetition only moves those that are left.
+    """
+    spark, target = df.sparkSession, f"{layer}.{name}"
+    rows = df.select(*spark.table(target).columns)
+    if load is None:
+        rows.write.insertInto(target)
+        return
+    if not re.fullmatch(r"[\w-]+", load):
+        raise ValueError(f"not a name for a load: {load!r}")
+    home = _details(spark, target)["Location"]
+    files, loads = file_system(spark, home), f"{home}/_loads/{load}"
+    complete = hadoop_path(spark, f"{loads}/*/_SUCCESS")
+    if not files.globStatus(complete):
+        attempt = uuid.uuid4().hex
+        pending = f"{target}__{attempt}"
+        spark.sql(f"CREATE TABLE {_quote(pending)} LIKE {_quote(target)} LOCATION '{loads}/{attempt}'")
+        rows.write.insertInto(pending)
+        spark.sql(f"DROP TABLE {_quote(pending)}")
+    for found in files.listStatus(files.globStatus(complete)[0].getPath().getParent()):
+        file = found.getPath().getName()
+        if file.startswith("part-") and not files.rename(found.getPath(), hadoop_path(spark, f"{home}/{load}-{file}")):
+            raise OSError(f"could not move {file} into {target}")
+    spark.sql(f"REFRESH TABLE {_quote(target)}")
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:

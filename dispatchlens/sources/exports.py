@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.operators.relational import union_all
 from dispatchlens.sources.catalog import ensure_layer, read_table, write_table
+from dispatchlens.sources.files import file_system, hadoop_path
 
 # Export file of each raw table.
 RAW_FILES = {
@@ -89,16 +90,10 @@ def read_csv(
     return df.select([F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def missing_files(spark: SparkSession, raw_dir: str) -> list[str]:
     """Export files absent from ``raw_dir``."""
-    return [f for f in RAW_FILES.values() if not _fs_exists(spark, f"{raw_dir.rstrip('/')}/{f}")]
+    files = file_system(spark, raw_dir)
+    return [f for f in RAW_FILES.values() if not files.exists(hadoop_path(spark, f"{raw_dir.rstrip('/')}/{f}"))]
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:

@@ -13,6 +13,8 @@ order line, which belongs in the RocksDB state store on a cluster
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,8 @@ from dispatchlens.functions import elapsed_days, parse_ts
 from dispatchlens.operators.relational import conditional_count
 from dispatchlens.plans.staging import stg_orders
 from dispatchlens.session import use_utc
+from dispatchlens.sources.catalog import append_table, read_table, table_exists, write_table
+from dispatchlens.sources.files import file_system, hadoop_path
 
 # Fixed schema of the orders export: eight nullable text columns.
 ORDERS_SCHEMA = T.StructType(
@@ -55,19 +59,11 @@ ITEMS_SCHEMA = T.StructType(
 def parquet_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """Rows of ``<table>.parquet`` in ``folder``, which may be one file or a folder where part files land."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    if _file_system(spark, path).getFileStatus(_path(spark, path)).isDirectory():
+    if file_system(spark, path).getFileStatus(hadoop_path(spark, path)).isDirectory():
         return spark.readStream.schema(schema).parquet(path)
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _file_system(spark: SparkSession, path: str):
-    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def run_until_caught_up(query) -> None:
     """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
     query.awaitTermination()
@@ -78,19 +74,23 @@ def run_until_caught_up(query) -> None:
 def ingest_order_files(
     spark: SparkSession,
     landing_dir: str,
-    output_path: str,
     checkpoint: str,
+    layer: str = "raw",
+    name: str = "orders",
     null_value: str = "",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Append every order CSV landing in ``landing_dir`` to the Parquet table at ``output_path``.
+    """Append every order CSV landing in ``landing_dir`` to the stored table ``layer.name``, which is created when missing.
 
     The schema is declared up front (eight nullable strings), never
-    inferred.  The Parquet sink logs each committed micro-batch and the
-    source logs each file it has taken, both under ``checkpoint``; a
-    restart therefore neither skips nor repeats a file.  Runs until the
-    files present now are ingested, then returns the table's rows.
+    inferred.  ``checkpoint`` records each file taken, and each micro-batch is
+    appended under a name of its own; a restart therefore neither skips
+    nor repeats a file.  Runs until the files present now are ingested,
+    then returns the table's rows.
     """
+    if not table_exists(spark, f"{layer}.{name}"):
+        write_table(spark.createDataFrame([], ORDERS_SCHEMA), layer, name)
+    stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     reader = (
         spark.readStream.schema(ORDERS_SCHEMA)
         .option("header", True)
@@ -103,17 +103,16 @@ def ingest_order_files(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.csv(landing_dir)
     query = (
-        stream.writeStream.format("parquet")
-        .option("path", output_path)
+        reader.csv(landing_dir)
+        .writeStream.foreachBatch(lambda batch, i: append_table(batch, layer, name, f"stream-{stream_name}-{i}"))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.parquet(output_path)
+    spark.catalog.refreshTable(f"{layer}.{name}")
+    return read_table(spark, layer, name)
 
 
 def _complete_to_parquet(agg: DataFrame, result_root: str, checkpoint: str, schema: str, finish=None) -> DataFrame:
@@ -141,10 +140,10 @@ def _complete_to_parquet(agg: DataFrame, result_root: str, checkpoint: str, sche
         .start()
     )
     run_until_caught_up(query)
-    files = _file_system(spark, result_root)
+    files = file_system(spark, result_root)
     for batch_id in sorted(set(written))[:-1]:
-        files.delete(_path(spark, f"{result_root}/batch-{batch_id:09d}"), True)
-    stored = files.globStatus(_path(spark, f"{result_root}/batch-*/_SUCCESS"))
+        files.delete(hadoop_path(spark, f"{result_root}/batch-{batch_id:09d}"), True)
+    stored = files.globStatus(hadoop_path(spark, f"{result_root}/batch-*/_SUCCESS"))
     if not stored:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(max(found.getPath().getParent().toString() for found in stored))
