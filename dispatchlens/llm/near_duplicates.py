@@ -30,6 +30,8 @@ BOUND = 6
 COMMON_GROUPS = 48
 #: Shingles that one task compares at a time; larger families are compared block by block.
 BLOCK_SHINGLES = 3_000_000
+#: So many new members of a class are compared with all that may join it, before those are looked up one by one.
+CENTRES = 16
 
 
 def sketches(docs: DataFrame, key: str, text: str, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -51,38 +53,65 @@ def sketches(docs: DataFrame, key: str, text: str, size: int = SHINGLE_WORDS) ->
     return rows.mapInArrow(run, "id long, n long, set_a long, set_b long, sketch array<long>")
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def similar_classes(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
-    """For each set the index of the first set in its class, where links join sets of at least ``percent`` Jaccard similarity."""
+    """For each set the index of the first set in its class, where links join sets of at least ``percent`` Jaccard similarity.
+
+    No set is empty. Two similar sets share one of the rarest tokens of both, so that passages which many sets hold
+    don't bring them together.
+    """
     m, n = len(sets), np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(n)])
+    starts = np.cumsum(n) - n
     _, tokens, df = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owners = np.repeat(np.arange(m), n)
-    posted, first = owners[np.argsort(tokens, kind="stable")], np.cumsum(df) - df
-    known: dict[int, np.ndarray] = {}
-
-    def linked(i: int) -> np.ndarray:
-        if i not in known:
-            own = tokens[starts[i] : starts[i + 1]]
-            many = df[own]
-            at = np.repeat(first[own] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            both = np.bincount(posted[at], minlength=m)
-            known[i] = np.flatnonzero(100 * both >= percent * (n[i] + n - both))
-        return known[i]
-
-    root, inside = np.full(m, -1), np.zeros(len(df), bool)
+    rarity = np.empty(len(df), np.int64)
+    rarity[np.argsort(df, kind="stable")] = np.arange(len(df))
+    tokens = rarity[tokens]
+    tokens = tokens[np.lexsort((tokens, owners))]
+    rare = n - (percent * n + 99) // 100 + 1
+    at = _spans(starts, rare)
+    at = at[np.argsort(tokens[at], kind="stable")]
+    posted, first = owners[at], np.searchsorted(tokens[at], np.arange(len(df) + 1))
+    usual = np.add.reduceat(np.sort(df)[tokens], starts) / n
+    root, inside, fresh = np.full(m, -1), np.zeros(len(df), bool), np.zeros(m, bool)
+
+    def near(some: np.ndarray) -> np.ndarray:
+        """All sets that share a rare token with one of ``some``."""
+        own = np.unique(tokens[_spans(starts[some], rare[some])])
+        return np.unique(posted[_spans(first[own], first[own + 1] - first[own])])
+
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        """Which of ``others`` are similar to set ``i``."""
+        if not len(others):
+            return np.zeros(0, bool)
+        own, sizes = tokens[starts[i] : starts[i] + n[i]], n[others]
+        inside[own] = True
+        both = np.add.reduceat(inside[tokens[_spans(starts[others], sizes)]], np.cumsum(sizes) - sizes, dtype=np.int64)
+        inside[own] = False
+        return 100 * both >= percent * (n[i] + sizes - both)
+
     for leader in range(m):
         if root[leader] >= 0:
             continue
-        inside[:] = False
-        new = linked(leader)
-        new = new[root[new] < 0]
+        new = np.array([leader])
         while len(new):
             root[new] = leader
-            inside[tokens[np.isin(owners, new)]] = True
-            # only sets that the union of the class holds to a sufficient share can link to a member
-            left = np.flatnonzero(root < 0)
-            held = np.bincount(owners[inside[tokens]], minlength=m)
-            new = np.array([y for y in left[100 * held[left] >= percent * n[left]] if (root[linked(y)] == leader).any()], np.int64)
+            left, found = near(new), []
+            left = left[root[left] < 0]
+            # the members most like the others find most of the class; what they leave is looked up one by one
+            for x in new[np.argsort(-usual[new], kind="stable")][:CENTRES]:
+                hit = linked(x, left)
+                found.append(left[hit])
+                left = left[~hit]
+            if len(new) > CENTRES:
+                fresh[new] = True
+                found.append(np.array([y for y in left if linked(y, (z := near(np.array([y])))[fresh[z]]).any()], np.int64))
+                fresh[new] = False
+            new = np.concatenate(found)
     return root
 
 

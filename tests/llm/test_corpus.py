@@ -122,6 +122,25 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("centres", [1, 16])
+def test_classes_of_one_family_equal_brute_force(monkeypatch, centres):
+    monkeypatch.setattr(near_duplicates, "CENTRES", centres)
+    draw = np.random.default_rng(5)
+    passage, base = np.arange(40), np.arange(100, 160)
+    chain = [np.arange(1000 + 4 * i, 1060 + 4 * i) for i in range(12)]
+    copies = [np.where(draw.random(60) < 0.12, draw.integers(10_000, 99_999, 60), base) for _ in range(60)]
+    sharing = [np.concatenate([passage, draw.integers(100_000, 999_999, 30)]) for _ in range(20)]
+    sets = [np.unique(s).astype(np.uint64) for s in [*chain, *copies, *sharing, passage, np.array([7])]]
+    sets = [sets[i] for i in draw.permutation(len(sets))]
+    of = [set(s.tolist()) for s in sets]
+    linked = np.array([[100 * len(a & b) >= 75 * len(a | b) for b in of] for a in of])
+    root = np.arange(len(sets))
+    for _ in sets:
+        root = np.array([root[row].min() for row in linked])
+    assert near_duplicates.similar_classes(sets).tolist() == root.tolist()
+    assert 2 < len(set(root)) < len(sets)
+
+
 def test_embedding_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 16)
     draw = np.random.default_rng(3)
