@@ -26,8 +26,9 @@ PERCENT = 75
 SKETCH = 48
 #: A document opens a group whose union holds one in so many of its sketch.
 BOUND = 6
-#: A shingle in more groups than this is left out of the bound, but for documents that have little else.
-COMMON_GROUPS = 48
+#: A shingle in more groups than this is left out of the bound. Documents made up of such shingles to one half or more
+#: are compared with all others of that kind that share one.
+COMMON_GROUPS = 8
 #: Shingles that one task compares at a time; larger families are compared block by block.
 BLOCK_SHINGLES = 3_000_000
 #: So many new members of a class are compared with all that may join it, before those are looked up one by one.
@@ -129,20 +130,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     matrix = tokens.select("token", "group").distinct()
     shared = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).where("groups > 1")
     rows = checkpointed(tokens.join(shared, "token"))
-    common = rows.groupBy("rep").agg((F.count_if(F.col("groups") > COMMON_GROUPS) / F.first("s")).alias("common"))
-    rows = rows.join(common, "rep").where((F.col("groups") <= COMMON_GROUPS) | (F.col("common") > 0.25))
-    asked = rows.where((F.col("groups") <= COMMON_GROUPS) | (F.col("common") > 0.5)).select("token", "rep", "s", F.col("group").alias("own"))
+    few, many = rows.where(F.col("groups") <= COMMON_GROUPS), rows.where(F.col("groups") > COMMON_GROUPS)
     opened = (
-        asked.join(rows.select("token", "group").distinct(), "token")
+        few.select("token", "rep", "s", F.col("group").alias("own"))
+        .join(few.select("token", "group").distinct(), "token")
         .where("own != group")
         .groupBy("rep", "s", "group")
         .agg(F.count(F.lit(1)).alias("held"))
         .where(F.col("held") * BOUND >= F.col("s"))
         .select("rep", "group")
     )
+    usual = many.groupBy("rep", "s").agg(F.count(F.lit(1)).alias("held")).where("2 * held >= s").select("rep")
+    usual = many.select("token", "rep").join(usual, "rep")
+    gathered = usual.join(usual.groupBy("token").agg(F.min("rep").alias("leader")), "token").select("rep", "leader")
     own = sets.select("rep", F.get("sketch", F.lit(0)).alias("group"))
     leaders = own.groupBy("group").agg(F.min("rep").alias("leader"))
-    family = checkpointed(components(own.union(opened).join(leaders, "group").where("rep != leader").select(F.col("rep").alias("a"), F.col("leader").alias("b"))))
+    links = own.union(opened).join(leaders, "group").select("rep", "leader").union(gathered).where("rep != leader")
+    family = checkpointed(components(links.select(F.col("rep").alias("a"), F.col("leader").alias("b"))))
     sizes = family.join(sets, F.col("node") == F.col("rep")).groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     places = (

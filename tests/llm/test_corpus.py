@@ -105,6 +105,22 @@ def test_encoding_equals_the_library_and_comes_back(docs, empty):
     assert encoding.encode(empty, path).count() == 0
 
 
+def test_many_near_copies_form_one_class(spark):
+    """Copies that each differ in other words fall into many groups, which share nearly all shingles."""
+    base, draw = words(50, 200).split(" "), random.Random(4)
+    copies = [" ".join(f"new{i}" if k in held else w for k, w in enumerate(base)) for i in range(60) for held in [draw.sample(range(200), 4)]]
+    copies.append(" ".join(base))
+    passage = " ".join(base[:60])
+    others = [f"{passage} {words(100 + i, 150)}" for i in range(20)]
+    of = [{tuple(t.split(" ")[k : k + 5]) for k in range(len(t.split(" ")) - 4)} for t in [*copies, *others]]
+    root = list(range(len(of)))
+    for _ in range(6):
+        root = [min(root[j] for j, b in enumerate(of) if 100 * len(a & b) >= 75 * len(a | b)) for a in of]
+    frame = spark.createDataFrame(list(enumerate([*copies, *others])), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()} == dict(enumerate(root))
+    assert len(set(root[: len(copies)])) == 1 and len(set(root)) == 21
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     sets = {}
     for i, text in enumerate(TEXTS):
