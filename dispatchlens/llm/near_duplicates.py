@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.components import components, runs
@@ -140,8 +140,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         .where(F.col("held") * BOUND >= F.col("s"))
         .select("rep", "group")
     )
-    usual = many.groupBy("rep", "s").agg(F.count(F.lit(1)).alias("held")).where("2 * held >= s").select("rep")
-    usual = many.select("token", "rep").join(usual, "rep")
+    # at most SKETCH rows for each text
+    held = F.count(F.lit(1)).over(Window.partitionBy("rep"))
+    usual = many.withColumn("held", held).where("2 * held >= s").select("token", "rep")
     gathered = usual.join(usual.groupBy("token").agg(F.min("rep").alias("leader")), "token").select("rep", "leader")
     own = sets.select("rep", F.get("sketch", F.lit(0)).alias("group"))
     leaders = own.groupBy("group").agg(F.min("rep").alias("leader"))
