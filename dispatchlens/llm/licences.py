@@ -1,8 +1,8 @@
 """Find licence notices: known sentences become identifiers, and rules are sequences of identifiers.
 
-A text is split into sentences and each is normalised, so that case, punctuation, comment marks and
-line breaks don't matter. The few sentences that are known keep their order in the text, and a rule
-matches where its sentences follow one another among them.
+A text is split into sentences and each is normalised, so that case, comment marks and line breaks don't
+matter. The known wordings are split in the same way. The few sentences that are known keep their order in
+the text, and a rule matches where its sentences follow one another among them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Sentences of licence notices as their publishers word them, by identifier.
+#: GNU licences by the start of their rules' names: licence, the name and version it has in a notice, what the notice calls the work,
+#: and the mark before the version.
+GNU = {
+    "gpl2": ("GPL-2.0-or-later", "General", "2", "program", ";"),
+    "gpl3": ("GPL-3.0-or-later", "General", "3", "program", ","),
+    "lgpl2": ("LGPL-2.0-or-later", "Library General", "2", "library", ";"),
+    "lgpl21": ("LGPL-2.1-or-later", "Lesser General", "2.1", "library", ";"),
+    "lgpl3": ("LGPL-3.0-or-later", "Lesser General", "3", "library", ","),
+    "agpl3": ("AGPL-3.0-or-later", "Affero General", "3", "program", ","),
+}
+#: Wordings of licence notices as their publishers have them, by identifier; one may hold several sentences.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-licensed": "Licensed under the MIT License.",
@@ -29,15 +39,17 @@ SENTENCES = {
     "apache-notice-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-compliance": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
-    "gpl2-free": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
-    ),
-    "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "free-program": "This program is free software:",
+    "free-library": "This library is free software:",
+    **{
+        f"{gnu}-terms": (
+            f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
+            f"Free Software Foundation{mark} either version {version} of the License, or (at your option) any later version."
+        )
+        for gnu, (_, name, version, _, mark) in GNU.items()
+    },
+    "no-warranty-program": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "no-warranty-library": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:"
@@ -61,9 +73,19 @@ SENTENCES = {
     "cc-by-nc-long": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "cc0-notice": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
     "mpl2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "isc-grant": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "isc-grant-and": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "isc-notice": "Licensed under the ISC License.",
+    "unlicense-text": "This is free and unencumbered software released into the public domain.",
 }
 
-#: Rule name, licence, and the sentences that must follow one another.
+#: Rule name, licence, and the wordings that must follow one another.
 RULES = (
     ("mit-notice", "MIT", ("mit-notice",)),
     ("mit-licensed", "MIT", ("mit-notice-licensed",)),
@@ -73,10 +95,10 @@ RULES = (
     ("apache-notice", "Apache-2.0", ("apache-notice",)),
     ("apache-header", "Apache-2.0", ("apache-notice-grant", "apache-compliance")),
     ("gpl3-notice", "GPL-3.0", ("gpl3-notice",)),
-    ("gpl3-header", "GPL-3.0-or-later", ("gpl-free", "gpl-no-warranty")),
-    ("gpl3-header-short", "GPL-3.0-or-later", ("gpl-free",)),
-    ("gpl2-header", "GPL-2.0-or-later", ("gpl2-free", "gpl-no-warranty")),
-    ("gpl2-header-short", "GPL-2.0-or-later", ("gpl2-free",)),
+    *((f"{gnu}-header", licence, (f"free-{work}", f"{gnu}-terms", f"no-warranty-{work}")) for gnu, (licence, _, _, work, _) in GNU.items()),
+    *((f"{gnu}-header-short", licence, (f"free-{work}", f"{gnu}-terms")) for gnu, (licence, _, _, work, _) in GNU.items()),
+    # many works stand in the notice by their own name
+    *((f"{gnu}-terms", licence, (f"{gnu}-terms",)) for gnu, (licence, *_) in GNU.items()),
     ("bsd2-text", "BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("bsd3-text", "BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("cc-by-notice", "CC-BY-4.0", ("cc-by-notice",)),
@@ -87,6 +109,10 @@ RULES = (
     ("cc-by-nc-long", "CC-BY-NC-4.0", ("cc-by-nc-long",)),
     ("cc0-notice", "CC0-1.0", ("cc0-notice",)),
     ("mpl2-notice", "MPL-2.0", ("mpl2-notice",)),
+    ("isc-text", "ISC", ("isc-grant",)),
+    ("isc-text-and", "ISC", ("isc-grant-and",)),
+    ("isc-notice", "ISC", ("isc-notice",)),
+    ("unlicense-text", "Unlicense", ("unlicense-text",)),
 )
 
 #: A sentence ends at a closing mark before white space, or at an empty line.
@@ -98,34 +124,54 @@ def normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def split_wordings(wordings: Column) -> Column:
+    """The sentences of some wordings in order, each with the numbers of its wording and of its place in there."""
+    sentences = lambda w, i: F.transform(F.split(w, SENTENCE_END), lambda s, k: F.struct(normalised(s).alias("sentence"), i.alias("wording"), k.alias("place")))
+    return F.flatten(F.transform(wordings, sentences))
+
+
 def find_licences(
     docs: DataFrame, key: str = "doc_id", text: str = "text", sentences: dict[str, str] = SENTENCES, rules: tuple = RULES
 ) -> DataFrame:
     """One row per licence notice: ``key``, ``licence``, ``rule``, and the first and last sentence by number.
 
     A sentence is looked up whole and, where it spans lines, line by line as well, since a notice often stands below a line
-    without a full stop. Between the sentences of a rule other text may stand, but no other known sentence.
+    without a full stop. Between the wordings of a rule other text may stand, but no other known sentence; the sentences of
+    one wording stand together.
     A match inside a longer one isn't reported. Repeated notices are each reported; rows that share a key count as one text, equal ones once.
     NULL and empty texts have no notices.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(list(sentences.items()), "sentence string, wording string").select("sentence", normalised(F.col("wording")).alias("_norm"))
-    steps = spark.createDataFrame(
-        [(rule, licence, len(ids), i, s) for rule, licence, ids in rules for i, s in enumerate(ids)],
-        "rule string, licence string, length int, step int, sentence string",
+    known = (
+        spark.createDataFrame([(list(sentences.values()),)], "wordings array<string>")
+        .select(F.explode(split_wordings(F.col("wordings"))["sentence"]).alias("sentence"))
+        .distinct()
+    )
+    steps = (
+        spark.createDataFrame([(rule, licence, [sentences[s] for s in ids]) for rule, licence, ids in rules], "rule string, licence string, wordings array<string>")
+        .withColumn("_steps", split_wordings(F.col("wordings")))
+        .select("rule", "licence", F.size("wordings").alias("wordings"), F.size("_steps").alias("length"), F.posexplode("_steps").alias("step", "_step"))
+        .select("rule", "licence", "wordings", "length", "step", "_step.*")
     )
     parts = docs.select(F.col(key).alias("_key"), F.posexplode(F.split(F.col(text), SENTENCE_END)).alias("_at", "_part"))
-    lines = F.when(F.contains("_part", F.lit("\n")), F.concat(F.array("_part"), F.split("_part", "\n"))).otherwise(F.array("_part"))
+    # lines of marks alone say nothing; a sentence that fills the only other line would count twice
+    lines = F.filter(F.split("_part", "\n"), lambda x: x.rlike(r"[\p{L}\p{N}]"))
+    lines = F.when(F.contains("_part", F.lit("\n")), F.when(F.size(lines) > 1, F.concat(F.array("_part"), lines)).otherwise(lines)).otherwise(F.array("_part"))
     pieces = parts.select("_key", "_at", F.posexplode(lines).alias("_line", "_piece"))
     # the known sentences and the rules are constants of this module, or as short a list of the caller's
-    hits = pieces.withColumn("_norm", normalised(F.col("_piece"))).join(F.broadcast(known), "_norm").select("_key", "_at", "_line", "sentence").distinct()
+    hits = pieces.select("_key", "_at", "_line", normalised(F.col("_piece")).alias("sentence")).join(F.broadcast(known), "sentence", "left_semi").distinct()
     in_text = Window.partitionBy("_key").orderBy("_at", "_line", "sentence")
     placed = hits.withColumn("_n", F.row_number().over(in_text))
     matches = (
         placed.join(F.broadcast(steps), "sentence")
-        .groupBy("_key", "rule", "licence", "length", (F.col("_n") - F.col("step")).alias("_first"))
-        .agg(F.count(F.lit(1)).alias("_steps"), F.min("_at").alias("first_sentence"), F.max("_at").alias("last_sentence"))
-        .where("_steps = length")
+        .groupBy("_key", "rule", "licence", "wordings", "length", (F.col("_n") - F.col("step")).alias("_first"))
+        .agg(
+            F.count(F.lit(1)).alias("_steps"),
+            F.size(F.collect_set(F.struct("wording", F.col("_at") - F.col("place")))).alias("_places"),
+            F.min("_at").alias("first_sentence"),
+            F.max("_at").alias("last_sentence"),
+        )
+        .where("_steps = length and _places = wordings")
     )
     last = F.col("_first") + F.col("length")
     longer = Window.partitionBy("_key").orderBy("_first", F.desc("length"), "rule").rowsBetween(Window.unboundedPreceding, -1)

@@ -96,6 +96,24 @@ def test_licence_sequences(spark, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_every_licence_rule_matches_its_own_wording(spark):
+    rows = [(rule, "\n".join(licences.SENTENCES[s] for s in ids)) for rule, _, ids in licences.RULES]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.rule, r.licence) for r in found) == sorted((rule, rule, licence) for rule, licence, _ in licences.RULES)
+
+
+def test_licence_headers_in_comments(spark):
+    """Notices as they stand in source files; the files are made up for the test."""
+    gpl = (
+        "/* lamp.c\n *\n * Lamp is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n */\nint main;"
+    )
+    mpl = "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not distributed"
+    rows = [(1, gpl), (2, mpl), (3, mpl.replace("2.0", "9.0") + ". 2.0. End"), (4, "<!--\nLicensed under CC BY 4.0\n-->")]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "GPL-2.0-or-later"), (2, "MPL-2.0"), (4, "CC-BY-4.0")]
+
+
 def test_encoding_equals_the_library_and_comes_back(docs, empty):
     path = encoding.vocabulary_path()
     plain = Tokenizer.from_file(path)
