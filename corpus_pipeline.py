@@ -26,9 +26,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the corpus has labels for; texts without one go."""
-    found = language.predict_languages(docs, language.fit_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Documents with their language: the given one or, where that is missing, the one identified from the text.
+
+    NULL texts and texts without a letter go. With no language given at all there is nothing to learn from, and all are ``und``.
+    """
+    found = language.predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), language.fit_languages(docs))
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import corpus_pipeline
 
+SCHEMA = "doc_id long, lang string, source string, text string"
+
+
+def stored(spark, rows):
+    """The rows as a table read from files, as each stage gets them."""
+    path = f"{tempfile.mkdtemp(prefix='dl-corpus-')}/docs"
+    spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(path)
+    return spark.read.parquet(path)
+
 
 def test_pipeline_encodes_what_it_keeps(spark, folder_of):
     folder = folder_of("sf0.001")
@@ -12,3 +23,15 @@ def test_pipeline_encodes_what_it_keeps(spark, folder_of):
     assert rows
     assert {r.doc_id for r in rows} <= ids
     assert all(len(r.ids) == 4 * r.n_tokens for r in rows)
+
+
+def test_missing_languages_are_filled_in(spark):
+    """The texts are made up for the test."""
+    texts = {"en": "the ship and the harbour with the wind", "fr": "le navire et la mer dans les ports", "ru": "корабль и море"}
+    given = [(i, lang, "a", f"{text} {i}") for i, (lang, text) in enumerate([*texts.items()] * 10)]
+    asked = [(100 + i, None, "a", f"{text} again") for i, text in enumerate(texts.values())]
+    odd = [(200, None, "a", None), (201, "en", "a", "12 - 34"), (202, "fr", "a", "")]
+    kept = corpus_pipeline.known_languages(spark, stored(spark, [*given, *asked, *odd]), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {r[0]: r[1] for r in given} | {100 + i: lang for i, lang in enumerate(texts)}
+    kept = corpus_pipeline.known_languages(spark, stored(spark, [*asked, *odd]), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(100, "und"), (101, "und"), (102, "und")]
