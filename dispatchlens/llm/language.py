@@ -26,7 +26,7 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
     "indic": ("bn", "gu", "hi", "mr", "ne", "pa", "ur"),
 }
-#: About so many texts of each language are drawn by a hash to train on; the drawn feature rows go to the driver.
+#: About so many distinct texts of each language are drawn by a hash to train on; the drawn feature rows go to the driver.
 TRAINING_TEXTS = 600
 BUCKETS = 1 << 12
 UNKNOWN = "und"
@@ -112,15 +112,20 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", per_language: int = TRAINING_TEXTS) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each language, drawn evenly by a hash of the text.
+    """Learn from about ``per_language`` distinct texts of each language, drawn evenly by a hash of the text.
 
     Rows without a language or a letter in their text teach nothing; without any others, the model calls every text ``und``.
     """
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = docs.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
+    known = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(text), F.lit(11)).alias("hash")
+    )
+    counts = known.select("lang", "hash").distinct().groupBy(F.col("lang").alias("_lang")).agg(F.count(F.lit(1)).alias("_n"))
     # one row per language of the corpus
-    drawn = known.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).where(
-        F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) < F.lit(per_language * (1 << 30)) / F.col("_n")
+    drawn = (
+        known.join(F.broadcast(counts), F.col("lang") == F.col("_lang"))
+        .where(F.pmod("hash", F.lit(1 << 30)) < F.lit(per_language * (1 << 30)) / F.col("_n"))
+        .groupBy("lang", "hash")
+        .agg(F.any_value("text").alias("text"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -199,6 +199,12 @@ def test_language_held_out_accuracy(spark, folder_of):
     assert sum(r.lang == r.lang_pred for r in rows) > 0.95 * len(rows)
 
 
+def test_copies_teach_a_language_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "LanguageModel", lambda x, langs: sorted(langs))
+    rows = [("en", "the same words")] * 200 + [("en", f"other words {i}") for i in range(20)] + [("fr", "the same words"), ("fr", None), (None, "more")]
+    assert language.fit_languages(spark.createDataFrame(rows, "lang string, text string")) == ["en"] * 21 + ["fr"]
+
+
 def test_bigram_scores_equal_brute_force(spark):
     texts = ["a b a c", "A b", "b a b", None, "", "a b d e a b"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
