@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.llm import encoding, language, mixing, near_duplicates, quality
@@ -17,12 +17,24 @@ from dispatchlens.session import checkpointed, new_work_dir
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that each row of stored documents has to itself and keeps whenever it is read.
+
+    It tells rows apart that repeat a ``doc_id`` or have none.
+    """
+    file = F.col("_metadata.file_path")
+    files = docs.select(file.alias("_file")).distinct().withColumn("_n", F.row_number().over(Window.orderBy("_file")).cast("long"))
+    placed = docs.select("*", file.alias("_path"), F.col("_metadata.row_index").alias("_at"))
+    return placed.join(F.broadcast(files), F.col("_path") == F.col("_file")).select(*docs.columns, (F.shiftleft("_n", 40) + F.col("_at")).alias("_row"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs certified on the labelled ones."""
-    signals = checkpointed(quality.with_signals(docs).select("doc_id", "lang", "base_failed", *quality.CUTOFFS))
+    rows = numbered(docs)
+    signals = checkpointed(quality.with_signals(rows).select("_row", "doc_id", "lang", "base_failed", *quality.CUTOFFS))
     cutoffs = quality.fit_cutoffs(signals, spark.read.parquet(f"{folder}/labels.parquet"))
-    kept = quality.judge(signals, cutoffs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    kept = quality.judge(signals, cutoffs).where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,9 +47,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    classes = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies: that with the smallest id, and one row of it where rows repeat."""
+    rows = numbered(docs)
+    classes = near_duplicates.near_duplicates(rows, "_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

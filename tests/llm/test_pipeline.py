@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
 import corpus_pipeline
@@ -35,3 +36,14 @@ def test_missing_languages_are_filled_in(spark):
     assert {r.doc_id: r.lang for r in kept} == {r[0]: r[1] for r in given} | {100 + i: lang for i, lang in enumerate(texts)}
     kept = corpus_pipeline.known_languages(spark, stored(spark, [*asked, *odd]), "").collect()
     assert sorted((r.doc_id, r.lang) for r in kept) == [(100, "und"), (101, "und"), (102, "und")]
+
+
+def test_each_row_gets_its_own_verdict(spark, folder_of):
+    """Rows without an id, and rows that repeat one; the texts are made up for the test."""
+    draw = random.Random(3)
+    a, b, c = (" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(3))
+    docs = stored(spark, [(None, "en", "a", a), (1, "en", "a", b), (1, "en", "a", b), (1, "en", "a", "too short"), (2, "en", "a", b), (None, "en", "a", c), (3, "en", "a", c)])
+    good = corpus_pipeline.good_documents(spark, docs, folder_of("sf0.001")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in good) == sorted([(0, a), (1, b), (1, b), (2, b), (0, c), (3, c)])
+    single = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in single) == sorted([(0, a), (1, b), (1, "too short"), (3, c)])
