@@ -4,8 +4,9 @@ Similar documents fall into one group, named by their smallest shingle hash. Of
 shingles is compared: a document can be similar to a member only if the union holds enough of its own.
 Groups that pass for some document are opened, and their texts compared exactly.
 
-The matrix holds the SKETCH smallest shingle hashes of each document. A pair at the threshold shares each of them
-with a probability of about two thirds, so that it misses the bound about once in ten billion pairs.
+The matrix holds the SKETCH smallest shingle hashes of each document, so that a pair can miss the bound by chance. For a
+pair at the threshold that is most likely where one half to four fifths of the smaller text is a passage which many others
+hold; drawn at random, 1 in 360,000 such pairs was lost.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ PERCENT = 75
 SKETCH = 48
 #: A document opens a group whose union holds one in so many of its sketch.
 BOUND = 6
-#: A shingle in more groups than this is left out of the bound. Documents made up of such shingles to one half or more
+#: A shingle in more groups than this is left out of the bound. Documents made up of such shingles to one in COMMON_PART or more
 #: are compared with all others of that kind that share one.
 COMMON_GROUPS = 8
+#: Of two similar texts one can hold a quarter less of such shingles than the other. With one third, either both are compared
+#: for them, or the shingles that are left reach the bound.
+COMMON_PART = 3
 #: Shingles that one task compares at a time; larger families are compared block by block.
 BLOCK_SHINGLES = 3_000_000
 #: So many new members of a class are compared with all that may join it, before those are looked up one by one.
@@ -142,7 +146,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     )
     # at most SKETCH rows for each text
     held = F.count(F.lit(1)).over(Window.partitionBy("rep"))
-    usual = many.withColumn("held", held).where("2 * held >= s").select("token", "rep")
+    usual = many.withColumn("held", held).where(F.col("held") * COMMON_PART >= F.col("s")).select("token", "rep")
     gathered = usual.join(usual.groupBy("token").agg(F.min("rep").alias("leader")), "token").select("rep", "leader")
     own = sets.select("rep", F.get("sketch", F.lit(0)).alias("group"))
     leaders = own.groupBy("group").agg(F.min("rep").alias("leader"))

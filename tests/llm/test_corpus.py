@@ -139,6 +139,20 @@ def test_many_near_copies_form_one_class(spark):
     assert len(set(root[: len(copies)])) == 1 and len(set(root)) == 21
 
 
+def test_a_copy_with_a_third_more_is_found_beside_a_common_passage(spark):
+    """Shared passages fill more than half of the sketch of one text, and less than half of the other's."""
+
+    def numbers(seed: int, n: int) -> list[str]:
+        draw = random.Random(seed)
+        return [f"w{draw.randrange(10**6)}" for _ in range(n)]
+
+    passage, own = numbers(0, 350), numbers(5975, 310)
+    texts = [*([*passage, *numbers(1 + i, 100)] for i in range(60)), [*passage, *own[:148]], [*passage, *own]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(frame).collect()}
+    assert found[61] == found[60] == 60
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     sets = {}
     for i, text in enumerate(TEXTS):
