@@ -32,7 +32,7 @@ TEXTS = 256
 TABLE_WORDS = 400_000
 
 
-class _Codec:
+class Codec:
     """A tokenizer with its distinct-word table and its id-to-piece table."""
 
     def __init__(self, vocabulary: bytes) -> None:
@@ -100,7 +100,7 @@ def _mapped(docs: DataFrame, source: str, kind: pa.DataType, vocabulary: str, wo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        codec = _Codec(model.value)
+        codec = Codec(model.value)
         for batch in batches:
             values = batch.column(source).cast(kind)
             rows = [row for at in range(0, len(values), TEXTS) for row in work(codec, values.slice(at, TEXTS).to_pylist())]
@@ -129,7 +129,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", out: str = "de
 def encoding_digests(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Encode and decode in one pass; add ``n_tokens`` and the SHA-256 of the ids and of the decoded text."""
 
-    def work(codec: _Codec, texts: list[str | None]) -> Iterator[tuple[int, str, str]]:
+    def work(codec: Codec, texts: list[str | None]) -> Iterator[tuple[int, str, str]]:
         for ids in codec.encode([t or "" for t in texts]):
             yield len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(codec.decode(ids).encode()).hexdigest()
 

@@ -6,22 +6,16 @@ workers map these files into memory to look counts up, so that a model larger th
 
 from __future__ import annotations
 
-import atexit
-import os
-import shutil
-import tempfile
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlens.llm.components import runs
+from dispatchlens.llm.arrays import Arrays, by_part, gathered, located, new_arrays, parcels, range_of, row, summed
 from dispatchlens.llm.words import mix, sweeps, word_hashes
-from dispatchlens.session import checkpointed, new_work_dir
+from dispatchlens.session import checkpointed
 
 _U = np.uint64
 #: Every text is read as a start mark, its words and an end mark; the end mark counts as a token.
@@ -30,43 +24,6 @@ START, END = _U(1), _U(2)
 HELD_TOKENS = 4_000_000
 
 
-class Arrays:
-    """Named arrays in a folder that all workers read. They are mapped in place, or from a copy if the folder isn't a local path."""
-
-    def __init__(self, folder: str) -> None:
-        self.folder = folder
-
-    def write(self, name: str, array: np.ndarray) -> None:
-        """Store an array whole or not at all; a repeated task replaces it by an equal one."""
-        files, path = fs.FileSystem.from_uri(self.folder)
-        part = f"{path}/.{name}-{os.getpid()}-{os.urandom(4).hex()}"
-        files.create_dir(path, recursive=True)
-        with files.open_output_stream(part) as out:
-            out.write(np.ascontiguousarray(array).data)
-        files.move(part, f"{path}/{name}")
-
-    def read(self, name: str, kind: str) -> np.ndarray:
-        files, path = fs.FileSystem.from_uri(self.folder)
-        path = f"{path}/{name}"
-        if not isinstance(files, fs.LocalFileSystem):
-            copy = f"{_copies()}/{name}"
-            fs.copy_files(path, copy, source_filesystem=files, destination_filesystem=fs.LocalFileSystem())
-            path = copy
-        return np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
-
-
-@lru_cache(1)
-def _copies() -> str:
-    folder = tempfile.mkdtemp(prefix="ngrams-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
-def _range_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """The range of each hash, when all hashes are cut into ``parts`` equal ranges."""
-    return ((hashes >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
-
-
 def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of start mark, words and end mark for a run of texts, and where each text starts (and the end)."""
     for _, _, data, offsets in sweeps(texts):
@@ -80,39 +37,6 @@ def _sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield out, bounds + marks
 
 
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, and the sums of their values."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
-
-
-def _parcels(part: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each part, with its share of each column as bytes."""
-    order = np.argsort(part, kind="stable")
-    names, first = np.unique(part[order], return_index=True)
-    ends = [*first[1:], len(part)]
-    packed = [pa.array([c[order[a:b]].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()) for c in columns]
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *packed], names=["part", *(f"c{i}" for i in range(len(columns)))])
-
-
-def _gathered(sent: DataFrame, kinds: list[str], work: Callable, schema: str) -> DataFrame:
-    """Run ``work(part, *columns)`` over all parcels of each part."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, ["part"]):
-            columns = [np.frombuffer(b"".join(table.column(f"c{i}").to_pylist()), kind) for i, kind in enumerate(kinds)]
-            yield from work(table.column("part")[0].as_py(), *columns)
-
-    partitions = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sent.repartition(partitions, "part").sortWithinPartitions("part").mapInArrow(run, schema)
-
-
-def _row(**values: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([values])
-
-
 def _discounts(counts: list[int]) -> list[float]:
     """The three discounts of modified Kneser-Ney from how many n-grams occur once to four times."""
     n1, n2, n3, n4 = (max(1, n) for n in counts)
@@ -138,27 +62,19 @@ class Model:
             self.open[name] = Arrays(self.folder).read(name, kind)
         return self.open[name]
 
-    def _by_part(self, parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(parts, kind="stable")
-        names, first = np.unique(parts[order], return_index=True)
-        for name, a, b in zip(names.tolist(), first, [*first[1:], len(parts)], strict=True):
-            yield name, order[a:b]
-
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """The position of each (distinct) hash in the vocabulary, -1 if it isn't there."""
         out = np.full(len(hashes), -1)
-        for part, at in self._by_part(_range_of(hashes, self.parts)):
+        for part, at in by_part(range_of(hashes, self.parts)):
             known = self.array("words", part, "u8") if self.offsets[part + 1] > self.offsets[part] else np.zeros(0, _U)
-            spot = np.searchsorted(known, hashes[at])
-            hit = np.flatnonzero(spot < len(known))
-            hit = hit[known[spot[hit]] == hashes[at][hit]]
-            out[at[hit]] = self.offsets[part] + spot[hit]
+            hit, spot = located(known, hashes[at])
+            out[at[hit]] = self.offsets[part] + spot
         return out
 
     def of_words(self, name: str, ids: np.ndarray, kind: str, width: int = 1) -> np.ndarray:
         """Stored values of each word; zeros for unknown ones."""
         out = np.zeros((len(ids), width), np.int64)
-        for part, at in self._by_part(np.searchsorted(self.offsets, ids, "right") - 1):
+        for part, at in by_part(np.searchsorted(self.offsets, ids, "right") - 1):
             if part >= 0:
                 out[at] = self.array(name, part, kind).reshape(-1, width)[ids[at] - self.offsets[part]]
         return out
@@ -166,17 +82,14 @@ class Model:
     def pair_parts(self, first: np.ndarray, second: np.ndarray, first_counts: np.ndarray) -> np.ndarray:
         """Where a pair is stored: with its first word, but pairs of very common first words spread over all parts."""
         common = first_counts * 8 * self.parts > self.tokens
-        return _range_of(mix(np.where(common, (first << _U(32)) | second, first) + _U(1)), self.parts)
+        return range_of(mix(np.where(common, (first << _U(32)) | second, first) + _U(1)), self.parts)
 
     def pair_counts(self, first: np.ndarray, second: np.ndarray, first_counts: np.ndarray) -> np.ndarray:
         keys, out = (first << _U(32)) | second, np.zeros(len(first), np.int64)
-        for part, at in self._by_part(self.pair_parts(first, second, first_counts)):
+        for part, at in by_part(self.pair_parts(first, second, first_counts)):
             at = at[np.argsort(keys[at])]
-            known = self.array("pairs", part, "u8")
-            spot = np.searchsorted(known, keys[at])
-            hit = np.flatnonzero(spot < len(known))
-            hit = hit[known[spot[hit]] == keys[at][hit]]
-            out[at[hit]] = self.array("counts", part, "u4")[spot[hit]]
+            hit, spot = located(self.array("pairs", part, "u8"), keys[at])
+            out[at[hit]] = self.array("counts", part, "u4")[spot]
         return out
 
     def logs(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,7 +98,7 @@ class Model:
         ids = self.ids(distinct)
         counts = self.of_words("totals", ids, "i8")[:, 0]
         stats = self.of_words("stats", ids, "i8", 5)
-        vocabulary = self.offsets[-1] - 1  # without the start mark
+        vocabulary = max(0, self.offsets[-1] - 1)  # without the start mark
         before = stats[:, 4]
         lower = np.maximum(before - _discount(self.word_discounts, before), 0) / max(1, self.pairs) + self.rest / (vocabulary + 1)
         context = stats[:, 0]
@@ -206,14 +119,13 @@ def _discount(discounts: list[float], counts: np.ndarray) -> np.ndarray:
 def fit_ngrams(docs: DataFrame, text: str = "text") -> Model:
     """Count the words and word pairs of all texts and store them in a new folder below the shared one.
 
-    A vocabulary may have up to 2**32 words. NULL and empty texts consist of an end mark.
+    A vocabulary may have up to 2**32 words. NULL and empty texts consist of an end mark. A model of no texts knows no word and
+    gives each one the probability 1.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = new_work_dir(spark, "ngrams")
-    if "://" not in folder:
-        folder = "file://" + folder.removeprefix("file:")
-    store, texts = Arrays(folder), docs.select(F.col(text).alias("text"))
+    store = new_arrays(spark, "ngrams")
+    folder, texts = store.folder, docs.select(F.col(text).alias("text"))
 
     def held(batches: Iterator[pa.RecordBatch], of: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Distinct values of ``of`` with their counts, for every HELD_TOKENS tokens."""
@@ -230,16 +142,16 @@ def fit_ngrams(docs: DataFrame, text: str = "text") -> Model:
 
     def send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in held(batches, lambda hashes, _: hashes):
-            yield _parcels(_range_of(keys, parts), keys, counts.astype("u4"))
+            yield parcels(range_of(keys, parts), keys, counts.astype("u4"))
 
     def keep_words(part: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, counts = _summed(keys, counts.astype("i8"))
+        keys, counts = summed(keys, counts.astype("i8"))
         store.write(f"words-{part}", keys)
         store.write(f"totals-{part}", counts)
-        yield _row(part=part, size=len(keys), tokens=int(counts[keys != START].sum()))
+        yield row(part=part, size=len(keys), tokens=int(counts[keys != START].sum()))
 
     sent = texts.mapInArrow(send_words, "part long, c0 binary, c1 binary")
-    found = _gathered(sent, ["u8", "u4"], keep_words, "part long, size long, tokens long").collect()
+    found = gathered(sent, ["u8", "u4"], keep_words, "part long, size long, tokens long").collect()
     sizes = {r.part: r.size for r in found}
     model = Model(folder, parts, [sizes.get(i, 0) for i in range(parts)], sum(r.tokens for r in found))
 
@@ -254,19 +166,19 @@ def fit_ngrams(docs: DataFrame, text: str = "text") -> Model:
             first, second = keys >> _U(32), keys & _U(0xFFFFFFFF)
             heads, at = np.unique(first, return_inverse=True)
             first_counts = model.of_words("totals", heads.astype(np.int64), "i8")[at, 0]
-            yield _parcels(model.pair_parts(first, second, first_counts), keys, counts.astype("u4"))
+            yield parcels(model.pair_parts(first, second, first_counts), keys, counts.astype("u4"))
 
     def keep_pairs(part: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, counts = _summed(keys, counts.astype("i8"))
+        keys, counts = summed(keys, counts.astype("i8"))
         store.write(f"pairs-{part}", keys)
         store.write(f"counts-{part}", np.minimum(counts, 0xFFFFFFFF).astype("u4"))
         first, second = (keys >> _U(32)).astype("i8"), (keys & _U(0xFFFFFFFF)).astype("i8")
-        words, *sums = _summed(first, counts, *((counts == k).astype("i8") for k in (1, 2)), (counts > 2).astype("i8"))
+        words, *sums = summed(first, counts, *((counts == k).astype("i8") for k in (1, 2)), (counts > 2).astype("i8"))
         after, before = np.unique(second, return_counts=True)
         times = np.array([(counts == k).sum() for k in (1, 2, 3, 4)], "i8").tobytes()
         for ids, columns, own in ((words, sums, times), (after, [before], b"")):
             columns = [*(np.zeros(len(ids), "i8") for _ in range(5 - len(columns))), *columns] if len(columns) == 1 else [*columns, np.zeros(len(ids), "i8")]
-            batch = _parcels(np.searchsorted(model.offsets, ids, "right") - 1, ids.astype("u4"), np.stack(columns, 1).astype("u4"))
+            batch = parcels(np.searchsorted(model.offsets, ids, "right") - 1, ids.astype("u4"), np.stack(columns, 1).astype("u4"))
             yield batch.append_column("times", pa.array([own, *[b""] * (len(batch) - 1)][: len(batch)], pa.binary()))
 
     def keep_stats(part: int, ids: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -276,12 +188,12 @@ def fit_ngrams(docs: DataFrame, text: str = "text") -> Model:
             column += np.bincount(at, value, len(stats)).astype("i8")
         store.write(f"stats-{part}", stats)
         before = stats[:, 4]
-        yield _row(pairs=int(before.sum()), **{f"n{k}": int((before == k).sum()) for k in (1, 2, 3, 4)}, more=int((before > 2).sum()))
+        yield row(pairs=int(before.sum()), **{f"n{k}": int((before == k).sum()) for k in (1, 2, 3, 4)}, more=int((before > 2).sum()))
 
     sent = texts.mapInArrow(send_pairs, "part long, c0 binary, c1 binary")
-    counted = checkpointed(_gathered(sent, ["u8", "u4"], keep_pairs, "part long, c0 binary, c1 binary, times binary"))
+    counted = checkpointed(gathered(sent, ["u8", "u4"], keep_pairs, "part long, c0 binary, c1 binary, times binary"))
     times = [np.frombuffer(r.times, "i8") for r in counted.where(F.octet_length("times") > 0).select("times").collect()]
-    found = _gathered(counted.drop("times"), ["u4", "u4"], keep_stats, "pairs long, n1 long, n2 long, n3 long, n4 long, more long").collect()
+    found = gathered(counted.drop("times"), ["u4", "u4"], keep_stats, "pairs long, n1 long, n2 long, n3 long, n4 long, more long").collect()
     total = {k: sum(r[k] for r in found) for k in ("pairs", "n1", "n2", "n3", "n4", "more")}
     words = _discounts([total[f"n{k}"] for k in (1, 2, 3, 4)])
     freed = words[0] * total["n1"] + words[1] * total["n2"] + words[2] * total["more"]
