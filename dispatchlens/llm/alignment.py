@@ -35,7 +35,7 @@ PLAIN = re.compile("[\t\n\r -~¡-ɏ]*")
 #: Where a text has this, its words don't simply end before each space.
 ODD_SPACE = re.compile(r"^\s|\s\s|\s$|\0")
 #: Texts are aligned together up to so many characters; a longer text is a portion of its own.
-PORTION = 1 << 24
+PORTION = 1 << 22
 #: Bytes of words that are multiplied at a time.
 SLICE = 1 << 19
 #: A task hands on its counts after so many pairs.
@@ -150,6 +150,25 @@ class Tokenizers:
         links = np.concatenate(links) if links else np.zeros((0, 3), np.int64)
         return Aligned(fit, a, a_starts, b, b_starts, links, np.searchsorted(links[:, 0], a_starts), groups, np.searchsorted(groups[:, 0], a_starts, "right"))
 
+    @cached_property
+    def names(self) -> list[str]:
+        """The ids of the first vocabulary ended by a comma, then by a bar, and those of the second by a comma and a semicolon."""
+        return [f"{i}{mark}" for marks, lengths in zip((",|", ",;"), self.lengths, strict=True) for mark in marks for i in range(len(lengths))]
+
+    def group_names(self, words: Aligned) -> list[str]:
+        """The ids of each word's groups, as ``a1,a2|b1;``."""
+        a_size, b_size = map(len, self.lengths)
+        before = np.concatenate([[[0, 0]], words.groups[:-1]])[: len(words.groups)]
+        codes = np.empty(len(words.a) + len(words.b), np.int64)
+        # the second tokenizer's part of a group follows the first one's
+        codes[np.arange(len(words.a)) + np.repeat(before[:, 1], words.groups[:, 0] - before[:, 0])] = words.a
+        codes[np.arange(len(words.b)) + np.repeat(words.groups[:, 0], words.groups[:, 1] - before[:, 1])] = words.b + 2 * a_size
+        codes[words.groups[:, 0] + before[:, 1] - 1] += a_size
+        codes[words.groups.sum(1) - 1] += b_size
+        spelt = list(map(self.names.__getitem__, codes.tolist()))
+        starts = (words.a_starts + words.b_starts).tolist()
+        return ["".join(spelt[i:j]) for i, j in zip(starts, starts[1:], strict=False)]
+
 
 def _joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int64)
@@ -176,16 +195,18 @@ def _split(text: str) -> list[str]:
 
 def _portions(texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
     """Distinct words of a portion of texts, the words of its texts by their place there, and where each text starts (and the end)."""
+    place: dict[str, int] = {}
     held, size = [], 0
     for i in range(len(texts)):
-        held.append(texts[i].as_py() or "")
-        size += len(held[-1])
+        text = texts[i].as_py() or ""
+        own = _split(text)
+        new = [w for w in dict.fromkeys(own) if w not in place]
+        place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
+        held.append(np.fromiter(map(place.__getitem__, own), np.int32, len(own)))
+        size += len(text)
         if size >= PORTION or i == len(texts) - 1:
-            split = [_split(text) for text in held]
-            words = list(dict.fromkeys(chain.from_iterable(split)))
-            place = dict(zip(words, range(len(words)), strict=True))
-            yield words, *_joined([list(map(place.__getitem__, own)) for own in split])
-            held, size = [], 0
+            yield list(place), np.concatenate(held), np.concatenate([[0], np.cumsum([len(x) for x in held])]).astype(np.int64)
+            place, held, size = {}, [], 0
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -212,7 +233,7 @@ def _mapped(docs: DataFrame, text: str, tokenizers: Tokenizers, work, made: str)
             old, start = batch.drop_columns("_text"), 0
             for words, at, bounds in _portions(batch.column("_text")):
                 aligned = shared.value.align(words)
-                columns = work(aligned, *_fitting(aligned, at, bounds))
+                columns = work(shared.value, aligned, *_fitting(aligned, at, bounds))
                 part = old.slice(start, len(bounds) - 1)
                 start += len(part)
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *names])
@@ -227,7 +248,7 @@ def aligned_tokens(docs: DataFrame, tokenizers: Tokenizers, text: str = "text")
     after its last tokens. Texts that are NULL or empty, or that a vocabulary can't spell byte for byte, have no tokens.
     """
 
-    def work(words: Aligned, at: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    def work(opened: Tokenizers, words: Aligned, at: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
         def lists(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             lengths = np.diff(starts)[at]
             return rows[spans(starts[:-1][at], lengths)], lengths
@@ -257,9 +278,9 @@ def linked_pairs(docs: DataFrame, tokenizers: Tokenizers, text: str = "text") ->
     is the SHA-256 of the groups' ids, written as ``a1,a2|b1;a3|b2,b3``. Texts without tokens have zeros and empty values.
     """
 
-    def work(words: Aligned, at: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    def work(opened: Tokenizers, words: Aligned, at: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
         totals = [_sums(np.diff(x)[at], bounds) for x in (words.a_starts, words.b_starts, words.group_starts, words.link_starts)]
-        names = _group_names(words)
+        names = opened.group_names(words)
         joined = ["".join(map(names.__getitem__, at[i:j].tolist()))[:-1] for i, j in zip(bounds, bounds[1:], strict=False)]
         digests = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in joined]
         pairs, place = np.unique((words.a[words.links[:, 0]] << 32) | words.b[words.links[:, 1]], return_inverse=True)
@@ -275,22 +296,6 @@ def linked_pairs(docs: DataFrame, tokenizers: Tokenizers, text: str = "text") ->
     return _mapped(docs, text, tokenizers, work, "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>")
 
 
-def _group_names(words: Aligned) -> list[str]:
-    """The ids of each word's groups, each group ended by a semicolon."""
-    a_ends, b_ends = (np.isin(np.arange(len(ids)), ends - 1) for ids, ends in ((words.a, words.groups[:, 0]), (words.b, words.groups[:, 1])))
-    names = [f"{i}," for i in words.a.tolist()], [f"{i}," for i in words.b.tolist()]
-    for of, ends, mark in zip(names, (a_ends, b_ends), "|;", strict=True):
-        for i in np.flatnonzero(ends).tolist():
-            of[i] = of[i][:-1] + mark
-    # tokens by group, those of the first tokenizer before the others
-    group = [np.cumsum(ends) - ends for ends in (a_ends, b_ends)]
-    order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
-    both = names[0] + names[1]
-    ordered = list(map(both.__getitem__, order.tolist()))
-    starts = (words.a_starts + words.b_starts).tolist()
-    return ["".join(ordered[i:j]) for i, j in zip(starts, starts[1:], strict=False)]
-
-
 class PairCounts:
     """In how many texts each pair of token ids is linked, and whether that is the most for its first id; stored by first id."""
 
