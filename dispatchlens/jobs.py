@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.plans import insights, lineage, marts, quality, reports, staging
+from dispatchlens.plans import history, insights, lineage, marts, quality, reports, staging
 from dispatchlens.session import use_utc
-from dispatchlens.tables import Tables
+from dispatchlens.tables import PARQUET_NAMES, Tables
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
@@ -423,7 +423,8 @@ def staging_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staged orders as the view ``staging_orders`` and read it back."""
     from dispatchlens.sources.catalog import publish_view
 
-    return publish_view(staged_orders(_tables(spark, folder)), "staging_orders")
+    use_utc(spark)
+    return publish_view(spark, "staging_orders", staging.orders_query(f"parquet.`{folder.rstrip('/')}/{PARQUET_NAMES['orders']}.parquet`"))
 
 
 def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,3 +465,33 @@ def category_review_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per English category: how much lower buyers rate late orders than those on time."""
     t = _tables(spark, folder)
     return insights.category_review_gap(review_points(t), staged_items(t), staged_products(t))
+
+
+def delivered_with_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders with both estimate and delivery time, joined to their customer."""
+    t = _tables(spark, folder)
+    return marts.delivered_with_customer(staged_orders(t), t.customers)
+
+
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per word of review texts: how many reviews have it, and how much more often they are low than others."""
+    return insights.complaint_words(_tables(spark, folder).order_reviews)
+
+
+def retention_after_late_first_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether persons whose first order came late buy again less often."""
+    t = _tables(spark, folder)
+    return insights.retention_after_late_first_order(staged_orders(t), t.customers)
+
+
+# -- status history ----------------------------------------------------------
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders moved from each status to the next one, and how long that took."""
+    return history.order_status_transitions(_tables(spark, folder).order_status_changes)
+
+
+def daily_status_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders stood at each status at the end of every day."""
+    return history.daily_status_backlog(_tables(spark, folder).order_status_changes)

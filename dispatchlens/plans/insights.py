@@ -20,12 +20,14 @@ from dispatchlens.functions import (
     parse_ts,
     region_of,
 )
+from dispatchlens.functions.text import bare_letters, letter_runs
 from dispatchlens.operators.relational import delivered, order_totals, salted_join
 from dispatchlens.plans.marts import (
     delivered_seller_orders,
     delivered_with_customer,
     qualifying_purchases,
 )
+from dispatchlens.session import checkpointed
 
 
 def _share(part, whole):
@@ -617,3 +619,42 @@ def category_review_gap(points: DataFrame, items: DataFrame, products: DataFrame
         )
         .withColumn("review_gap", gap)
     )
+
+
+# -- reviews and retention ----------------------------------------------------
+
+
+def complaint_words(reviews: DataFrame, low_score: int = 2) -> DataFrame:
+    """Per word of review titles and messages: reviews with it, low ones among them, their share and its lift.
+
+    Case, accents, punctuation and line breaks don't matter, and a review counts once for each of its words. ``lift`` compares the
+    share of low reviews with that among all reviews that have a word; it is NULL when none of those is low.
+    """
+    scored = reviews.where(F.col("review_score").isNotNull())
+    text = F.concat_ws("\n", "review_comment_title", "review_comment_message")
+    found = scored.select((F.col("review_score") <= low_score).alias("low"), F.array_distinct(letter_runs(bare_letters(text))).alias("words"))
+    # the empty word stands for all reviews that have any
+    each = found.where(F.size("words") > 0).select("low", F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
+    counts = checkpointed(each.groupBy("word").agg(_count().alias("reviews"), F.count_if("low").alias("low_reviews")))
+    usual = counts.where("word = ''").agg(F.first(F.col("low_reviews") / F.col("reviews"))).scalar()
+    share = F.col("low_reviews") / F.col("reviews")
+    return counts.where("word != ''").select("word", "reviews", "low_reviews", share.alias("low_share"), F.when(usual > 0, share / usual).alias("lift"))
+
+
+def retention_after_late_first_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Persons whose first order came late against those whose came on time: how many bought again after it arrived.
+
+    The first order is the earliest purchase that counts for retention, by id among equal times; persons count if it was delivered and
+    has both times. Purchases before it arrived are no return, as its lateness wasn't known yet.
+    """
+    purchases = qualifying_purchases(orders.dropDuplicates(["order_id"]), customers)
+    order = F.struct("order_purchase_ts_utc", "order_id", "order_status", "order_estimated_delivery_ts_utc", "order_delivered_customer_ts_utc")
+    persons = purchases.groupBy("customer_unique_id").agg(
+        F.min(order).alias("first"), F.max("order_purchase_ts_utc").alias("last"), _count().alias("purchases")
+    )
+    arrived, estimate = F.col("first.order_delivered_customer_ts_utc"), F.col("first.order_estimated_delivery_ts_utc")
+    known = persons.where((F.col("first.order_status") == "delivered") & arrived.isNotNull() & estimate.isNotNull())
+    returned = F.count_if((F.col("purchases") > 1) & (F.col("last") > arrived))
+    return known.groupBy((elapsed_days(estimate, arrived) > 0).alias("late")).agg(
+        _count().alias("persons"), returned.alias("returned"), (returned / _count()).alias("return_rate")
+    )

@@ -35,18 +35,17 @@ STAGING_VIEWS = {
 }
 
 
-def publish_staging(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish the three staging models as views; returns them by model name."""
-    return {
-        "staging.orders": publish_view(staging.stg_orders(raw["orders"]), STAGING_VIEWS["staging.orders"]),
-        "staging.order_items": publish_view(
-            staging.stg_order_items(raw["order_items"]), STAGING_VIEWS["staging.order_items"]
-        ),
-        "staging.products": publish_view(
-            staging.stg_products(raw["products"], raw["product_category_name_translation"]),
-            STAGING_VIEWS["staging.products"],
-        ),
+def publish_staging(spark: SparkSession, raw_layer: str = "raw") -> dict[str, DataFrame]:
+    """Publish the three staging models as views of the stored raw tables; returns them by model name.
+
+    Each read of a view sees the raw tables as they are then.
+    """
+    queries = {
+        "staging.orders": staging.orders_query(f"{raw_layer}.orders"),
+        "staging.order_items": staging.order_items_query(f"{raw_layer}.order_items"),
+        "staging.products": staging.products_query(f"{raw_layer}.products", f"{raw_layer}.product_category_name_translation"),
     }
+    return {model: publish_view(spark, STAGING_VIEWS[model], query) for model, query in queries.items()}
 
 
 # Marts with one row per order; stored bucketed on order_id when asked.
@@ -70,7 +69,7 @@ def mart_refresh(
     """
     use_utc(spark)
     raw = raw_tables(spark, raw_layer)
-    staged = publish_staging(raw)
+    staged = publish_staging(spark, raw_layer)
     orders, items = staged["staging.orders"], staged["staging.order_items"]
 
     def store(name: str, df: DataFrame) -> DataFrame:

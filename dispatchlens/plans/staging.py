@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions import blank_to_null, impute_delivery, is_missing, parse_ts, valid_amounts
+from dispatchlens.functions import TS_FORMAT, is_missing
 
 # Raw timestamp columns of the orders export and their staged names.
 ORDER_TIMESTAMPS = (
@@ -42,62 +42,45 @@ ITEM_COLUMNS = (
 )
 
 
+def _order_columns(strict: bool = True) -> tuple[list[str], list[str]]:
+    """The columns of staged orders in SQL, in two steps: each text is parsed once, then tested and filled."""
+    ids = ["order_id", "customer_id", "order_status"]
+    parsed = [f"CAST({c} AS STRING) AS {c}" for c in ids]
+    checked = {}
+    for raw, staged in ORDER_TIMESTAMPS:
+        text = f"nullif(CAST({raw} AS STRING), '')"
+        parsed += [f"{text} AS {staged}_text", f"try_to_timestamp({text}, '{TS_FORMAT}') AS {staged}"]
+        bad = f"{staged} IS NULL AND {staged}_text IS NOT NULL"
+        error = f"raise_error('unparseable timestamp text: ' || {staged}_text)"
+        checked[staged] = f"CASE WHEN {bad} THEN {error} ELSE {staged} END" if strict else staged
+    arrived, estimate = "order_delivered_customer_ts_utc", "order_estimated_delivery_ts_utc"
+    # text that can't be parsed is an error, not a missing time
+    guessed = f"order_status = 'delivered' AND {arrived}{'_text' if strict else ''} IS NULL"
+    checked[arrived] = f"CASE WHEN {guessed} THEN {checked[estimate]} ELSE {checked[arrived]} END"
+    return parsed, [*ids, *(f"{value} AS {staged}" for staged, value in checked.items())]
+
+
 def stg_orders(orders: DataFrame, strict: bool = True) -> DataFrame:
     """Parse the five timestamps and fill a delivered order's missing delivery time.
 
     The text is read as UTC clock time with no shift.  NULL or empty text
     gives NULL; other unparseable text fails the job when ``strict``.  Only
     the exact status ``delivered`` takes its estimate as delivery time.
-    Each text is parsed once, in a first projection; the strictness test
-    and the fill then reuse the parsed value.
     """
-    texts = [blank_to_null(F.col(raw).cast("string")).alias(f"_t{i}") for i, (raw, _) in enumerate(ORDER_TIMESTAMPS)]
-    parsed = orders.select(
-        F.col("order_id").cast("string").alias("order_id"),
-        F.col("customer_id").cast("string").alias("customer_id"),
-        F.col("order_status").cast("string").alias("order_status"),
-        *texts,
-        *[parse_ts(F.col(f"_t{i}"), strict=False).alias(f"_p{i}") for i in range(len(ORDER_TIMESTAMPS))],
-    )
+    parsed, checked = _order_columns(strict)
+    return orders.selectExpr(*parsed).selectExpr(*checked)
 
-    def checked(i: int):
-        if not strict:
-            return F.col(f"_p{i}")
-        text, value = F.col(f"_t{i}"), F.col(f"_p{i}")
-        return F.when(
-            text.isNotNull() & value.isNull(),
-            F.raise_error(F.concat(F.lit("unparseable timestamp text: "), text)),
-        ).otherwise(value)
-
-    staged = {staged: checked(i) for i, (_, staged) in enumerate(ORDER_TIMESTAMPS)}
-    delivered_ts = impute_delivery(
-        F.col("order_status"),
-        staged["order_delivered_customer_ts_utc"],
-        staged["order_estimated_delivery_ts_utc"],
-    )
-    return parsed.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        staged["order_purchase_ts_utc"].alias("order_purchase_ts_utc"),
-        staged["order_approved_ts_utc"].alias("order_approved_ts_utc"),
-        staged["order_delivered_carrier_ts_utc"].alias("order_delivered_carrier_ts_utc"),
-        delivered_ts.alias("order_delivered_customer_ts_utc"),
-        staged["order_estimated_delivery_ts_utc"].alias("order_estimated_delivery_ts_utc"),
-    )
+
+# Staged types of the item columns, and the amounts that a staged item has.
+ITEM_TYPES = [
+    f"CAST({c} AS {'DOUBLE' if c in ('price', 'freight_value') else 'BIGINT' if c == 'order_item_id' else 'STRING'}) AS {c}" for c in ITEM_COLUMNS
+]
+ITEM_RULE = "price > 0 AND freight_value > 0 AND freight_value <= price AND NOT isnan(price)"
 
 
 def typed_items(items: DataFrame) -> DataFrame:
     """Item rows with their staged types, before any row is dropped."""
-    return items.select(
-        F.col("order_id").cast("string").alias("order_id"),
-        F.col("order_item_id").cast("long").alias("order_item_id"),
-        F.col("product_id").cast("string").alias("product_id"),
-        F.col("seller_id").cast("string").alias("seller_id"),
-        F.col("shipping_limit_date").cast("string").alias("shipping_limit_date"),
-        F.col("price").cast("double").alias("price"),
-        F.col("freight_value").cast("double").alias("freight_value"),
-    )
+    return items.selectExpr(*ITEM_TYPES)
 
 
 def stg_order_items(items: DataFrame) -> DataFrame:
@@ -106,7 +89,7 @@ def stg_order_items(items: DataFrame) -> DataFrame:
     NULL or NaN amounts and free shipping drop the row.  Repeated rows and
     items of unknown orders stay.  The shipping limit stays unparsed text.
     """
-    return typed_items(items).where(valid_amounts("price", "freight_value"))
+    return typed_items(items).where(ITEM_RULE)
 
 
 # Reasons an item row is rejected, in the order they are tested.
@@ -136,25 +119,36 @@ def rejected_order_items(items: DataFrame) -> DataFrame:
     return t.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+# Staged products ``p`` beside their translation ``t``.
+SAME_CATEGORY = "p.product_category_name = t.product_category_name"
+PRODUCT_COLUMNS = [
+    "CAST(p.product_id AS STRING) AS product_id",
+    "CAST(p.product_category_name AS STRING) AS product_category_name",
+    "CAST(coalesce(t.product_category_name_english, p.product_category_name) AS STRING) AS product_category_name_en",
+    *(f"CAST(p.{m} AS DOUBLE) AS {m}" for m in PRODUCT_MEASURES),
+]
+
+
 def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with an English category name, else the original name.
 
     Matching is exact.  A translation row present twice repeats its
-    products; the English name is NULL only when the category is.  The
-    translation is a fixed lookup, broadcast after its size is checked.
+    products; the English name is NULL only when the category is.
     """
-    lookup = translation.select(
-        F.col("product_category_name").cast("string").alias("_cat"),
-        F.col("product_category_name_english").cast("string").alias("_en"),
-    )
-    joined = products.join(
-        lookup,
-        products["product_category_name"] == F.col("_cat"),
-        "left",
-    )
-    return joined.select(
-        F.col("product_id").cast("string").alias("product_id"),
-        F.col("product_category_name").cast("string").alias("product_category_name"),
-        F.coalesce(F.col("_en"), F.col("product_category_name")).alias("product_category_name_en"),
-        *[F.col(m).cast("double").alias(m) for m in PRODUCT_MEASURES],
-    )
+    return products.alias("p").join(translation.alias("t"), F.expr(SAME_CATEGORY), "left").selectExpr(*PRODUCT_COLUMNS)
+
+
+def orders_query(orders: str) -> str:
+    """The SQL of staged orders over the table ``orders``, for a view."""
+    parsed, checked = _order_columns()
+    return f"SELECT {', '.join(checked)} FROM (SELECT {', '.join(parsed)} FROM {orders})"
+
+
+def order_items_query(items: str) -> str:
+    """The SQL of staged items over the table ``items``, for a view."""
+    return f"SELECT * FROM (SELECT {', '.join(ITEM_TYPES)} FROM {items}) WHERE {ITEM_RULE}"
+
+
+def products_query(products: str, translation: str) -> str:
+    """The SQL of staged products over the tables ``products`` and ``translation``, for a view."""
+    return f"SELECT {', '.join(PRODUCT_COLUMNS)} FROM {products} AS p LEFT JOIN {translation} AS t ON {SAME_CATEGORY}"

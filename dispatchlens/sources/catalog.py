@@ -150,14 +150,12 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(f"{layer}.{name}")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a temporary view without storing data; returns the view's frame.
-
-    A view is a plan, not data: each read runs it again over its sources.
-    The plan keeps the file listing its tables had when it was published,
-    so a job that replaces a source table publishes its views again (every
-    refresh run does).  View names are single identifiers
-    (``staging_orders``), as Spark rejects dotted temporary view names.
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish ``query`` under ``name`` in the catalog without storing data; returns the view's rows as of now.
+
+    The view keeps the text of the query and looks its tables up whenever it is read, so it shows what they hold then, also
+    after they were replaced.
     """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    spark.catalog.dropTempView(name)  # it would hide the view
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    return spark.table(name)

@@ -20,10 +20,13 @@ PARQUET_NAMES = {
 
 RAW_TABLES = tuple(PARQUET_NAMES)
 
+# Tables that come from elsewhere than the shop's exports.
+FEEDS = ("order_status_changes",)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, by its model name, from a folder of Parquet files."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{PARQUET_NAMES[name]}.parquet")
+    return spark.read.parquet(f"{folder.rstrip('/')}/{PARQUET_NAMES.get(name, name)}.parquet")
 
 
 class Tables:
@@ -38,6 +41,6 @@ class Tables:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in PARQUET_NAMES:
+        if name not in PARQUET_NAMES and name not in FEEDS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)

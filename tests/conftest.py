@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from dispatchlens.tables import PARQUET_NAMES
+from dispatchlens.tables import FEEDS, PARQUET_NAMES
 
 
 def data_root() -> str:
@@ -50,6 +50,6 @@ def folder_of():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every raw table of ``folder`` as a view."""
     con = duckdb.connect()
-    for parquet in PARQUET_NAMES.values():
+    for parquet in (*PARQUET_NAMES.values(), *FEEDS):
         con.execute(f"CREATE VIEW {parquet} AS SELECT * FROM '{folder}/{parquet}.parquet'")
     return con
