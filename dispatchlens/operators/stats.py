@@ -6,19 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mean_stddev(df: DataFrame, col: str, prefix: str = "_") -> DataFrame:
-    """One row: mean and sample standard deviation of the non-NULL values.
-
-    Sigma is NULL when fewer than two values exist.  Partial aggregates
-    are combined in one final task, so the row costs one small shuffle.
-    """
-    return df.agg(
-        F.avg(col).alias(f"{prefix}mu"),
-        F.stddev_samp(col).alias(f"{prefix}sigma"),
-        F.count(col).alias(f"{prefix}n"),
-    )
-
-
 def cutoff(mu: Column, sigma: Column, sigmas: float) -> Column:
     return mu + F.lit(float(sigmas)) * sigma
 
@@ -33,6 +20,17 @@ def cutoff_value(baseline: DataFrame, col: str, sigmas: float = 3.0) -> Column:
     return baseline.agg(cutoff(F.avg(col), F.stddev_samp(col), sigmas).alias("_cutoff")).scalar()
 
 
+def cutoff_of_counts(counts: DataFrame, col: str, times: str, sigmas: float = 3.0) -> DataFrame:
+    """One row with the cutoff of :func:`cutoff_value`, from the distinct values of ``col`` and how often each occurs.
+
+    Counts can be added up over several sets of rows, unlike deviations.
+    """
+    x, n = F.col(col), F.col(times)
+    sums = counts.agg(F.sum(n).alias("n"), F.sum(x * n).alias("s"), F.sum(x * x * n).alias("ss"))
+    spread = F.sqrt(F.greatest(F.lit(0.0), (F.col("ss") - F.col("s") * F.col("s") / F.col("n")) / (F.col("n") - 1)))
+    return sums.select(F.when(F.col("n") > 1, cutoff(F.col("s") / F.col("n"), spread, sigmas)).alias("cutoff"))
+
+
 def trim_upper_outliers(
     df: DataFrame, col: str, sigmas: float = 3.0, baseline: DataFrame | None = None
 ) -> DataFrame:

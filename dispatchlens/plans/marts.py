@@ -8,14 +8,13 @@ one-to-one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions import elapsed_days, latency_score, safe_ratio
 from dispatchlens.operators.ranking import dense_rank, first_n
 from dispatchlens.operators.relational import (
     PURCHASE_STATUSES,
-    conditional_count,
     delivered,
     order_totals,
     pivot_nth,
@@ -40,6 +39,17 @@ LOGISTICS_COLUMNS = (
     "freight_total",
 )
 
+RETENTION_COLUMNS = (
+    "customer_unique_id",
+    "first_purchase_ts_utc",
+    "second_purchase_ts_utc",
+    "days_to_second_purchase",
+    "has_second_purchase",
+)
+
+# What a seller's averages are made of.
+SELLER_SUMS = ("score_sum", "scores", "days_sum", "days", "delivered_orders")
+
 
 def delivery_durations(orders: DataFrame) -> DataFrame:
     """Delivered orders with actual, estimated and late days (untrimmed)."""
@@ -58,27 +68,29 @@ def delivery_durations(orders: DataFrame) -> DataFrame:
     )
 
 
-def logistics_efficiency(orders: DataFrame, items: DataFrame, sigmas: float = 3.0) -> DataFrame:
-    """Per delivered order: durations, lateness, lateness score and freight ratio.
+def scored_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of the logistics mart before slow outliers are removed.
 
-    Rows whose actual delivery days exceed mean + ``sigmas`` sample
-    deviations (over all delivered rows) are removed; rows with unknown
-    days, or when sigma is undefined, stay.  Orders without surviving items
-    stay with NULL totals.  The statistics are taken before the item join,
-    which cannot change them because the join is one-to-one.
+    Orders without surviving items stay with NULL totals.
     """
-    durations = delivery_durations(orders)
-    totals = order_totals(items).drop("item_rows")
-    scored = durations.join(totals, "order_id", "left").select(
+    return delivery_durations(orders).join(order_totals(items).drop("item_rows"), "order_id", "left").select(
         *LOGISTICS_COLUMNS[:8],
         latency_score(F.col("latency_days"), F.col("delivery_days_estimated")).alias("latency_score"),
         safe_ratio(F.col("freight_total"), F.col("items_price_total")).alias("freight_ratio"),
         "items_price_total",
         "freight_total",
     )
-    return trim_upper_outliers(scored, "delivery_days_actual", sigmas, baseline=durations).select(
-        *LOGISTICS_COLUMNS
-    )
+
+
+def logistics_efficiency(orders: DataFrame, items: DataFrame, sigmas: float = 3.0) -> DataFrame:
+    """Per delivered order: durations, lateness, lateness score and freight ratio.
+
+    Rows whose actual delivery days exceed mean + ``sigmas`` sample
+    deviations (over all delivered rows) are removed; rows with unknown
+    days, or when sigma is undefined, stay.  The statistics are taken before
+    the item join, which cannot change them because the join is one-to-one.
+    """
+    return trim_upper_outliers(scored_orders(orders, items), "delivery_days_actual", sigmas, baseline=delivery_durations(orders))
 
 
 def review_means(reviews: DataFrame) -> DataFrame:
@@ -132,16 +144,17 @@ def geo_delivery_delay(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def order_status_flow(orders: DataFrame) -> DataFrame:
+def order_status_flow(orders: DataFrame, times: Column | None = None) -> DataFrame:
     """The two-edge funnel from current status: purchased to shipped to delivered.
 
     One aggregate over one scan yields both counts, which ``stack`` turns into
-    two rows.  On empty input both counts are NULL.
+    two rows.  On empty input both counts are NULL.  With ``times``, each row
+    stands for so many orders.
     """
-    status = F.col("order_status")
+    status, times = F.col("order_status"), F.lit(1) if times is None else times
     counts = orders.agg(
-        conditional_count(status.isin("shipped", "delivered")).alias("_shipped"),
-        conditional_count(status == "delivered").alias("_delivered"),
+        F.sum(F.when(status.isin("shipped", "delivered"), times).otherwise(0)).alias("_shipped"),
+        F.sum(F.when(status == "delivered", times).otherwise(0)).alias("_delivered"),
     )
     return counts.selectExpr(
         "stack(2, 'purchased', 'shipped', _shipped, 'shipped', 'delivered', _delivered)"
@@ -170,22 +183,50 @@ def delivered_seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     return seller_orders(items).join(d, "order_id", "inner")
 
 
-def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per seller: mean review, mean delivery days, delivered rows and two dense ranks.
+def seller_sums(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller, what its averages are made of: sums and counts that can be added up over parts of the orders.
 
     Every joined row counts: a second review of an order, or a repeated
     order row, counts that order twice in ``delivered_orders`` and weights
-    it twice in ``avg_delivery_days``.  Speed ranks ascending, review score
-    descending, both dense with NULLs last over all output sellers.  The
-    ranks are computed by a distributed range sort, not a global window.
+    it twice in the delivery days.
     """
     pairs = delivered_seller_orders(orders, items).select("seller_id", "order_id", "delivery_days")
-    joined = pairs.join(reviews.select("order_id", "review_score"), "order_id", "left")
-    per_seller = joined.groupBy("seller_id").agg(
-        F.avg(F.col("review_score").cast("double")).alias("avg_review_score"),
-        F.avg("delivery_days").alias("avg_delivery_days"),
+    joined = pairs.join(reviews.select("order_id", F.col("review_score").cast("double")), "order_id", "left")
+    return joined.groupBy("seller_id").agg(
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scores"),
+        F.sum("delivery_days").alias("days_sum"),
+        F.count("delivery_days").alias("days"),
         F.count(F.lit(1)).alias("delivered_orders"),
     )
+
+
+def averages_of_sums(sums: DataFrame) -> DataFrame:
+    """Per seller: mean review, mean delivery days and delivered rows."""
+    return sums.select(
+        "seller_id",
+        safe_ratio("score_sum", "scores").alias("avg_review_score"),
+        safe_ratio("days_sum", "days").alias("avg_delivery_days"),
+        "delivered_orders",
+    )
+
+
+def seller_averages(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: mean review, mean delivery days and delivered rows, each joined row counted."""
+    return averages_of_sums(seller_sums(orders, items, reviews))
+
+
+def seller_performance(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """:func:`seller_averages` with two dense ranks.
+
+    Speed ranks ascending, review score descending, both with NULLs last over all
+    output sellers.  The ranks are computed by a distributed range sort, not a global window.
+    """
+    return ranked_sellers(seller_averages(orders, items, reviews))
+
+
+def ranked_sellers(per_seller: DataFrame) -> DataFrame:
+    """Add the two ranks to one row per seller."""
     # both ranks and the output read the per-seller rows; cut the lineage once
     per_seller = checkpointed(per_seller)
     ranked = dense_rank(per_seller, "avg_delivery_days", "fulfillment_speed_rank")
@@ -216,9 +257,11 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Every qualifying row counts, so a repeated row or two orders at the same
     instant make a second purchase with a gap of 0.
     """
-    purchases = qualifying_purchases(orders, customers).select(
-        "customer_unique_id", "order_purchase_ts_utc"
-    )
+    return first_two_purchases(qualifying_purchases(orders, customers).select("customer_unique_id", "order_purchase_ts_utc"))
+
+
+def first_two_purchases(purchases: DataFrame) -> DataFrame:
+    """The retention mart of purchases whose person is known."""
     two = first_n(purchases, "customer_unique_id", ["order_purchase_ts_utc"], 2)
     per_person = pivot_nth(
         two,

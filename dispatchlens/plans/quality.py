@@ -207,6 +207,17 @@ def review_score_range(reviews: DataFrame) -> DataFrame:
     )
 
 
+def model_checks(model: str, df: DataFrame) -> DataFrame:
+    """The declared column checks of one model in one aggregate."""
+    return column_checks(model, df, not_null=NOT_NULL.get(model, ()), unique=UNIQUE.get(model, ()), positive=POSITIVE.get(model, ()))
+
+
+def mart_checks(mart: str, df: DataFrame, orders: DataFrame) -> DataFrame:
+    """All declared checks of one mart, which reads the staged ``orders`` for its baseline."""
+    checks = model_checks(mart, df)
+    return union_all(checks, no_outliers(df, orders)) if mart == "mart.logistics_efficiency" else checks
+
+
 def quality_report(spark: SparkSession, models: Mapping[str, DataFrame], raw_orders: str = "raw.orders") -> DataFrame:
     """All 43 declared checks in one report.
 
@@ -214,16 +225,7 @@ def quality_report(spark: SparkSession, models: Mapping[str, DataFrame], raw_ord
     ``mart.customer_retention``) to its frame, stored or computed.  Column
     checks of one model share one aggregate.
     """
-    per_table = [
-        column_checks(
-            t,
-            models[t],
-            not_null=NOT_NULL.get(t, ()),
-            unique=UNIQUE.get(t, ()),
-            positive=POSITIVE.get(t, ()),
-        )
-        for t in MODEL_NAMES
-    ]
+    per_table = [model_checks(model, models[model]) for model in MODEL_NAMES]
     orders, items = models["staging.orders"], models["staging.order_items"]
     custom = [
         accepted_values(orders),

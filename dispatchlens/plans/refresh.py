@@ -10,13 +10,23 @@ rebuilds and repoints every table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dispatchlens.operators.relational import union_all
 from dispatchlens.plans import marts, quality, reports, staging
 from dispatchlens.session import use_utc
-from dispatchlens.sources.catalog import append_table, publish_view, read_table, write_table
+from dispatchlens.sources.catalog import (
+    point_table,
+    publish_view,
+    read_table,
+    remove_version,
+    table_exists,
+    write_table,
+    write_version,
+)
 from dispatchlens.sources.exports import ingest, raw_tables, row_counts
 
 MART_NAMES = (
@@ -52,6 +62,23 @@ def publish_staging(spark: SparkSession, raw_layer: str = "raw") -> dict[str, Da
 ORDER_GRAIN_MARTS = ("logistics_efficiency", "review_vs_latency")
 
 
+#: Marts that are built from another one.
+BUILT_FROM = {"review_vs_latency": "logistics_efficiency"}
+
+
+def mart_builders(staged: Mapping[str, DataFrame], raw: Mapping[str, DataFrame]) -> dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]]:
+    """How to build each mart, in order; each builder takes the marts built before it."""
+    orders, items = staged["staging.orders"], staged["staging.order_items"]
+    return {
+        "logistics_efficiency": lambda _: marts.logistics_efficiency(orders, items),
+        "review_vs_latency": lambda built: marts.review_vs_latency(built["logistics_efficiency"], raw["order_reviews"]),
+        "geo_delivery_delay": lambda _: marts.geo_delivery_delay(orders, raw["customers"]),
+        "order_status_flow": lambda _: marts.order_status_flow(orders),
+        "seller_performance": lambda _: marts.seller_performance(orders, items, raw["order_reviews"]),
+        "customer_retention": lambda _: marts.customer_retention(orders, raw["customers"]),
+    }
+
+
 def mart_refresh(
     spark: SparkSession,
     raw_layer: str = "raw",
@@ -70,24 +97,11 @@ def mart_refresh(
     use_utc(spark)
     raw = raw_tables(spark, raw_layer)
     staged = publish_staging(spark, raw_layer)
-    orders, items = staged["staging.orders"], staged["staging.order_items"]
-
-    def store(name: str, df: DataFrame) -> DataFrame:
+    stored: dict[str, DataFrame] = {}
+    for name, build in mart_builders(staged, raw).items():
         bucketed = order_buckets and name in ORDER_GRAIN_MARTS
-        write_table(df, mart_layer, name, ("order_id", order_buckets) if bucketed else None)
-        return read_table(spark, mart_layer, name)
-
-    stored = {}
-    stored["logistics_efficiency"] = store("logistics_efficiency", marts.logistics_efficiency(orders, items))
-    stored["review_vs_latency"] = store(
-        "review_vs_latency", marts.review_vs_latency(stored["logistics_efficiency"], raw["order_reviews"])
-    )
-    stored["geo_delivery_delay"] = store("geo_delivery_delay", marts.geo_delivery_delay(orders, raw["customers"]))
-    stored["order_status_flow"] = store("order_status_flow", marts.order_status_flow(orders))
-    stored["seller_performance"] = store(
-        "seller_performance", marts.seller_performance(orders, items, raw["order_reviews"])
-    )
-    stored["customer_retention"] = store("customer_retention", marts.customer_retention(orders, raw["customers"]))
+        write_table(build(stored), mart_layer, name, ("order_id", order_buckets) if bucketed else None)
+        stored[name] = read_table(spark, mart_layer, name)
 
     checked = dict(staged)
     checked.update({f"mart.{n}": df for n, df in stored.items()})
@@ -97,6 +111,34 @@ def mart_refresh(
     return row_counts(spark, names)
 
 
+def checked_mart_publish(spark: SparkSession, raw_layer: str = "raw", mart_layer: str = "mart") -> DataFrame:
+    """Rebuild the six marts and let readers see only those that pass their own declared checks.
+
+    Each new mart is stored where no reader looks, checked there, and then takes the place of the old one or is deleted. A refused
+    mart keeps its old rows and doesn't hold up the others, but for those built from it. Returns, per mart, how many of its
+    checks failed, whether it was published, and the rows that it has now.
+    """
+    use_utc(spark)
+    raw, staged = raw_tables(spark, raw_layer), publish_staging(spark, raw_layer)
+    built: dict[str, DataFrame] = {}
+    refused: dict[str, str] = {}
+    found = []
+    for name, build in mart_builders(staged, raw).items():
+        path = write_version(build(built), mart_layer, name)
+        built[name] = spark.read.parquet(path)
+        failed = quality.mart_checks(f"mart.{name}", built[name], staged["staging.orders"]).where(~F.col("passed")).count()
+        if failed or BUILT_FROM.get(name) in refused:
+            refused[name] = path
+        else:
+            point_table(spark, mart_layer, name, path)
+        full = f"{mart_layer}.{name}"
+        rows = spark.table(full).count() if table_exists(spark, full) else 0
+        found.append((full, failed, name not in refused, rows))
+    for path in refused.values():
+        remove_version(spark, path)
+    return spark.createDataFrame(found, "table_name string, failed_checks long, published boolean, row_count long")
+
+
 def dashboard_datasets(spark: SparkSession, mart_layer: str = "mart") -> dict[str, DataFrame]:
     """The three chart datasets, read from the stored marts under their asset names."""
     return {
@@ -108,10 +150,6 @@ def dashboard_datasets(spark: SparkSession, mart_layer: str = "mart") -> dict[st
 
 def dashboard_extract(spark: SparkSession, mart_layer: str = "mart", publish: bool = True) -> DataFrame:
     """Derive the three chart datasets; publish them as views and return their row counts."""
-    from pyspark.sql import functions as F
-
-    from dispatchlens.operators.relational import union_all
-
     sets = dashboard_datasets(spark, mart_layer)
     if publish:
         for name, df in sets.items():
@@ -135,24 +173,3 @@ def full_refresh(spark: SparkSession, raw_dir: str, order_buckets: int | None =
     mart_counts = mart_refresh(spark, order_buckets=order_buckets)
     dashboard_extract(spark)
     return raw_counts.unionByName(mart_counts)
-
-
-def append_raw_batch(batch: Mapping[str, DataFrame], raw_layer: str = "raw", load: str | None = None) -> None:
-    """Append newly exported rows to the stored raw tables; those appended before under the name ``load`` are left out."""
-    for table, df in batch.items():
-        append_table(df, raw_layer, table, load)
-
-
-def incremental_mart_refresh(
-    spark: SparkSession, batch: Mapping[str, DataFrame], raw_layer: str = "raw", load: str | None = None
-) -> DataFrame:
-    """Append a raw batch and bring the six marts up to date.
-
-    The three-sigma cutoff, the seller ranks and each person's first two
-    purchases depend on all rows, so the marts are rebuilt from the full raw
-    tables; the result equals a full rebuild row for row.  Name the batch with
-    ``load`` so that a run repeated after a stop appends no row twice.
-    """
-    append_raw_batch(batch, raw_layer, load)
-    counts = mart_refresh(spark, raw_layer)
-    return counts.where("table_name LIKE 'mart.%'")

@@ -16,9 +16,13 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dispatchlens.sources.files import file_system, hadoop_path
 
+#: The partition column of tables that take named loads.
+LOAD = "_load"
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -43,6 +47,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def drop_view(spark: SparkSession, name: str) -> None:
+    """Remove ``name`` from the catalog if it is a view."""
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {_quote(name)}")
+
+
 def _details(spark: SparkSession, name: str) -> dict[str, str]:
     """What the catalog says about a table: its location, buckets and so on."""
     rows = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()]
@@ -54,20 +64,29 @@ def _definition(spark: SparkSession, name: str) -> tuple:
     return spark.table(name).schema.simpleString(), *(details.get(k) for k in ("Num Buckets", "Bucket Columns", "Sort Columns"))
 
 
-def point_table(spark: SparkSession, layer: str, name: str, path: str, schema_ddl: str) -> None:
-    """Point ``layer.name`` at the Parquet folder ``path``, creating the table if needed."""
+def point_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
+    """Point ``layer.name`` at the rows stored in ``path``, creating the table if needed."""
     full = f"{layer}.{name}"
+    schema = spark.read.parquet(path).schema
+    drop_view(spark, full)
     if table_exists(spark, full):
-        current = spark.table(full).schema.simpleString()
-        written = spark.read.parquet(path).schema.simpleString()
-        bucketed = any(c.isBucket for c in spark.catalog.listColumns(full))
-        # a bucketed definition must never be pointed at files written without buckets
-        if current == written and not bucketed:
+        plain = not any(c.isBucket or c.isPartition for c in spark.catalog.listColumns(full))
+        # files without buckets or partitions need a table without them
+        if plain and spark.table(full).schema.simpleString() == schema.simpleString():
             spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION '{path}'")
             spark.sql(f"REFRESH TABLE {_quote(full)}")
             return
         spark.sql(f"DROP TABLE {_quote(full)}")
-    spark.sql(f"CREATE TABLE {_quote(full)} ({schema_ddl}) USING parquet LOCATION '{path}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {_quote(full)} ({columns}) USING parquet LOCATION '{path}'")
+
+
+def write_version(df: DataFrame, layer: str, name: str) -> str:
+    """Store ``df`` as a version of ``layer.name`` that no reader sees before :func:`point_table`; returns its folder."""
+    ensure_layer(df.sparkSession, layer)
+    path = new_version_path(df.sparkSession, layer, name)
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int] | None = None) -> str:
@@ -83,13 +102,12 @@ def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int]
     aggregate on that key without a shuffle.
     """
     spark = df.sparkSession
-    ensure_layer(spark, layer)
-    path = new_version_path(spark, layer, name)
     if bucket_by is None:
-        df.write.mode("errorifexists").parquet(path)
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
-        point_table(spark, layer, name, path, ddl)
+        path = write_version(df, layer, name)
+        point_table(spark, layer, name, path)
         return path
+    ensure_layer(spark, layer)
+    path = new_version_path(spark, layer, name)
     column, buckets = bucket_by
     version = path.rsplit("/", 1)[-1].replace("-", "_")
     pending = f"{layer}.{name}__{version}"
@@ -102,6 +120,7 @@ def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int]
         .saveAsTable(pending)
     )
     full = f"{layer}.{name}"
+    drop_view(spark, full)
     # external tables: dropping an entry keeps its files
     if table_exists(spark, full):
         if _definition(spark, full) == _definition(spark, pending):
@@ -114,40 +133,47 @@ def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int]
     return path
 
 
+def _store_by_load(spark: SparkSession, layer: str, name: str) -> None:
+    """Store a table anew with its rows in one partition, so that each named load can have its own."""
+    full = f"{layer}.{name}"
+    details = _details(spark, full)
+    buckets, keys = details.get("Num Buckets"), [c.name for c in spark.catalog.listColumns(full) if c.isBucket]
+    path = new_version_path(spark, layer, name)
+    pending = f"{full}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
+    writer = spark.table(full).withColumn(LOAD, F.lit("first")).write.format("parquet").partitionBy(LOAD).option("path", path)
+    if keys:
+        writer = writer.bucketBy(int(buckets), *keys).sortBy(*keys)
+    writer.saveAsTable(pending)
+    spark.sql(f"DROP TABLE {_quote(full)}")
+    spark.sql(f"ALTER TABLE {_quote(pending)} RENAME TO {_quote(full)}")
+
+
 def append_table(df: DataFrame, layer: str, name: str, load: str | None = None) -> None:
     """Append the rows of ``df`` to the existing table ``layer.name``, by column name.
 
-    ``load`` names this set of rows (letters, digits, ``-``, ``_``).  Appending under a name that the
-    table already holds adds nothing, so a job stopped partway can simply run again: the rows are
-    first written in full to a folder that readers skip, then their files are moved
-    into the table, and a repetition only moves those that are left.
+    ``load`` names this set of rows (letters, digits, ``-``, ``_``). They are stored in a partition of that name, which
+    a repetition overwrites, so a job stopped partway can simply run again. The first named load of a table stores it anew once.
     """
     spark, target = df.sparkSession, f"{layer}.{name}"
-    rows = df.select(*spark.table(target).columns)
-    if load is None:
-        rows.write.insertInto(target)
-        return
-    if not re.fullmatch(r"[\w-]+", load):
+    if load is not None and not re.fullmatch(r"[\w-]+", load):
         raise ValueError(f"not a name for a load: {load!r}")
-    home = _details(spark, target)["Location"]
-    files, loads = file_system(spark, home), f"{home}/_loads/{load}"
-    complete = hadoop_path(spark, f"{loads}/*/_SUCCESS")
-    if not files.globStatus(complete):
-        attempt = uuid.uuid4().hex
-        pending = f"{target}__{attempt}"
-        spark.sql(f"CREATE TABLE {_quote(pending)} LIKE {_quote(target)} LOCATION '{loads}/{attempt}'")
-        rows.write.insertInto(pending)
-        spark.sql(f"DROP TABLE {_quote(pending)}")
-    for found in files.listStatus(files.globStatus(complete)[0].getPath().getParent()):
-        file = found.getPath().getName()
-        if file.startswith("part-") and not files.rename(found.getPath(), hadoop_path(spark, f"{home}/{load}-{file}")):
-            raise OSError(f"could not move {file} into {target}")
+    by_load = LOAD in spark.table(target).columns
+    if load is not None and not by_load:
+        _store_by_load(spark, layer, name)
+        by_load = True
+    columns = read_table(spark, layer, name).columns
+    if not by_load:
+        df.select(*columns).write.insertInto(target)
+        return
+    how = "INTO" if load is None else "OVERWRITE"
+    names = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"INSERT {how} TABLE {_quote(target)} PARTITION (`{LOAD}` = '{load or 'first'}') SELECT {names} FROM {{rows}}", rows=df)
     spark.sql(f"REFRESH TABLE {_quote(target)}")
 
 
 def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """Every stored row of ``layer.name``, read lazily."""
-    return spark.table(f"{layer}.{name}")
+    """Every stored row of ``layer.name``, read lazily, without the name of its load."""
+    return spark.table(f"{layer}.{name}").drop(LOAD)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
@@ -157,5 +183,12 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     after they were replaced.
     """
     spark.catalog.dropTempView(name)  # it would hide the view
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {_quote(name)}")
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
     return spark.table(name)
+
+
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Delete a version that :func:`write_version` stored in this run and that no table points at."""
+    file_system(spark, path).delete(hadoop_path(spark, path), True)

@@ -23,18 +23,17 @@ def test_named_load_is_appended_once(spark, buckets):
     assert catalog.read_table(spark, "stored", name).where("id = 5").count() == 1
 
 
-def test_load_stopped_while_its_files_move_is_completed(spark):
-    catalog.write_table(spark.range(1), "stored", "half_moved")
-    catalog.append_table(spark.range(1, 9).repartition(4), "stored", "half_moved", "batch")
-    home = catalog._details(spark, "stored.half_moved")["Location"]
-    files, path = catalog.file_system(spark, home), lambda p: catalog.hadoop_path(spark, p)
-    moved = files.globStatus(path(f"{home}/batch-part-*"))[0].getPath()
-    attempt = files.globStatus(path(f"{home}/_loads/batch/*"))[0].getPath().toString()
-    assert files.rename(moved, path(f"{attempt}/{moved.getName().removeprefix('batch-')}"))
-    spark.catalog.refreshTable("stored.half_moved")
-    assert len(_ids(spark, "half_moved")) < 9
-    catalog.append_table(spark.range(1, 9).repartition(4), "stored", "half_moved", "batch")
-    assert _ids(spark, "half_moved") == list(range(9))
+def test_load_stopped_partway_is_completed_by_a_repetition(spark):
+    catalog.write_table(spark.range(1), "stored", "half_loaded")
+    catalog.append_table(spark.range(1, 9).repartition(4), "stored", "half_loaded", "batch")
+    # a run that stopped early would leave fewer rows
+    catalog.append_table(spark.range(1, 3), "stored", "half_loaded", "batch")
+    assert _ids(spark, "half_loaded") == [0, 1, 2]
+    catalog.append_table(spark.range(1, 9).repartition(4), "stored", "half_loaded", "batch")
+    catalog.append_table(spark.range(9, 11), "stored", "half_loaded")
+    assert _ids(spark, "half_loaded") == list(range(11))
+    catalog.write_table(spark.range(2), "stored", "half_loaded")
+    assert _ids(spark, "half_loaded") == [0, 1]
 
 
 def test_load_names_are_checked(spark):
