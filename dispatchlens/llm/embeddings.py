@@ -103,6 +103,12 @@ def _links(x: np.ndarray, y: np.ndarray, cosine: float) -> np.ndarray:
     return linked
 
 
+def _counts(linked: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """For each row the copies of the columns it links to, as whole numbers."""
+    more = np.flatnonzero(copies > 1)
+    return np.count_nonzero(linked, 1) + (linked[:, more] @ (copies[more] - 1).astype(np.int64) if len(more) else 0)
+
+
 def _roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric link matrix the first row that it is connected to."""
     root = np.full(len(linked), -1)
@@ -164,9 +170,9 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
                 linked = _links(x, y, cosine)
                 if same:
                     np.fill_diagonal(linked, True)
-                    counts, ids, root = linked @ copies[a].astype(np.float32), reps[a], reps[a][_roots(linked)]
+                    counts, ids, root = _counts(linked, copies[a]), reps[a], reps[a][_roots(linked)]
                 else:
-                    counts = np.concatenate([linked @ copies[b].astype(np.float32), copies[a].astype(np.float32) @ linked])
+                    counts = np.concatenate([_counts(linked, copies[b]), _counts(linked.T, copies[a])])
                     ids, rows_a, rows_b = np.concatenate([reps[a], reps[b]]), linked.any(1), linked.any(0)
                     root = ids.copy()
                     if rows_a.any():
@@ -176,7 +182,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
                         root[at] = ids[at][_roots(both)]
                     keep = counts > 0
                     counts, ids, root = counts[keep], ids[keep], root[keep]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(root, pa.int64()), pa.array(np.rint(counts).astype(np.int64))], names=["a", "b", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(root, pa.int64()), pa.array(counts, pa.int64())], names=["a", "b", "n"])
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     together = members.repartition(partitions, "low", "high").sortWithinPartitions("low", "high")

@@ -7,11 +7,11 @@ frequencies of byte triples and pairs in the lower-cased text.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ FAMILIES = {
 TRAINING_TEXTS = 600
 BUCKETS = 1 << 12
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def features(texts: pa.Array) -> Iterator[np.ndarray]:

@@ -20,6 +20,30 @@ GNU = {
     "lgpl3": ("LGPL-3.0-or-later", "Lesser General", "3", "library", ","),
     "agpl3": ("AGPL-3.0-or-later", "Affero General", "3", "program", ","),
 }
+#: What readers are told where a project names its licence in its description, by licence.
+NAMES = {
+    "MIT": "MIT License",
+    "Apache-2.0": "Apache License 2.0",
+    "GPL-3.0": "GNU General Public License v3.0",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "MPL-2.0": "Mozilla Public License 2.0",
+}
+POINTERS = ("the LICENSE file", "the [LICENSE](LICENSE) file", "the [LICENSE.md](LICENSE.md) file")
+#: Licences by their identifiers in source files.
+SPDX = (
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-NC-4.0",
+    "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only",
+    "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense", "Zlib",
+)
+#: Full texts by their first two lines.
+TITLES = {
+    "AGPL-3.0": ("GNU AFFERO GENERAL PUBLIC LICENSE", "Version 3, 19 November 2007"),
+    "Apache-2.0": ("Apache License", "Version 2.0, January 2004"),
+    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE", "Version 2, June 1991"),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE", "Version 3, 29 June 2007"),
+    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE", "Version 2.1, February 1999"),
+    "LGPL-3.0": ("GNU LESSER GENERAL PUBLIC LICENSE", "Version 3, 29 June 2007"),
+}
 #: Wordings of licence notices as their publishers have them, by identifier; one may hold several sentences.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
@@ -83,6 +107,13 @@ SENTENCES = {
     ),
     "isc-notice": "Licensed under the ISC License.",
     "unlicense-text": "This is free and unencumbered software released into the public domain.",
+    **{f"spdx-{licence}": f"SPDX-License-Identifier: {licence}" for licence in SPDX},
+    **{
+        f"pointer-{licence}-{i}": f"This project is licensed under the {name} - see {place} for details."
+        for licence, name in NAMES.items()
+        for i, place in enumerate(POINTERS)
+    },
+    **{f"{part}-{licence}": line for licence, lines in TITLES.items() for part, line in zip(("title", "version"), lines, strict=True)},
 }
 
 #: Rule name, licence, and the wordings that must follow one another.
@@ -113,15 +144,20 @@ RULES = (
     ("isc-text-and", "ISC", ("isc-grant-and",)),
     ("isc-notice", "ISC", ("isc-notice",)),
     ("unlicense-text", "Unlicense", ("unlicense-text",)),
+    *((f"spdx-{licence}", licence, (f"spdx-{licence}",)) for licence in SPDX),
+    *((f"pointer-{licence}-{i}", licence, (f"pointer-{licence}-{i}",)) for licence in NAMES for i in range(len(POINTERS))),
+    *((f"full-{licence}", licence, (f"title-{licence}", f"version-{licence}")) for licence in TITLES),
 )
 
-#: A sentence ends at a closing mark before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n[^\p{L}\p{N}\n]*\n"
+#: A sentence ends at a closing mark before white space, or at an empty line, but not before an identifier or within a holder's name.
+SENTENCE_END = r"(?<=[.;:!?])(?<!SPDX-License-Identifier:)\s+(?!nor the names? of )|\n[^\p{L}\p{N}\n]*\n"
+#: Who holds the rights is named in the sentence itself.
+HOLDER = r"neither the names? of .{1,300}? nor the names? of "
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower-case letters and digits, one space between words; what else there is, marks included, goes."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case letters and digits, one space between words; what else there is, marks and the holder's name included, goes."""
+    return F.regexp_replace(F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " ")), HOLDER, "neither the name of the holder nor the names of ")
 
 
 def split_wordings(wordings: Column) -> Column:

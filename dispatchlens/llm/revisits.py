@@ -39,8 +39,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per revisit: ``record_id``, ``url_key``, ``fetched_at``, ``outcome``, ``response_id`` and merged ``headers``.
 
     ``records`` has ``record_id``, ``url``, ``fetched_at``, ``status`` and ``headers`` (a map). A response counts as full with status 200; at one
-    moment, responses come before revisits. ``outcome`` is ``resolved``, ``changed`` if the revisit's ETag or Last-Modified differs
-    from the response's, or ``missing`` if nothing earlier is known; only the first has a response and its headers. NULL URLs never match, revisits without a time
+    moment, responses come before revisits. ``outcome`` is ``resolved``, ``changed`` if the revisit's ETag differs from the response's
+    (or its Last-Modified, where one has no ETag), or ``missing`` if nothing earlier is known; only the first has a response and its headers. NULL URLs never match, revisits without a time
     come before all others, and repeated records are each resolved.
 
     Records are numbered by page and time and looked up inside partitions of that order, so that one page may hold any share of them.
@@ -62,8 +62,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("url_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select("url_key", "part", F.last("end", ignorenulls=True).over(earlier).alias("carried"))
     stored = F.when(F.col("url_key").isNotNull(), F.coalesce("inside", "carried"))
-    differs = lambda name: F.coalesce(F.col("headers")[name] != F.col("stored.headers")[name], F.lit(False))
-    outcome = F.when(F.col("stored").isNull(), "missing").when(differs("etag") | differs("last-modified"), "changed").otherwise("resolved")
+    # a not-modified answer compares tags weakly, and dates only where a tag is missing
+    tag = lambda headers: F.regexp_replace(F.btrim(F.col(headers)["etag"]), "^W/", "")
+    dated = F.col("headers")["last-modified"] != F.col("stored.headers")["last-modified"]
+    differs = F.coalesce(tag("headers") != tag("stored.headers"), dated, F.lit(False))
+    outcome = F.when(F.col("stored").isNull(), "missing").when(differs, "changed").otherwise("resolved")
     updates = F.map_filter("headers", lambda k, _: ~k.isin(*FIXED_HEADERS))
     kept = F.map_filter("stored.headers", lambda k, _: ~F.array_contains(F.map_keys(updates), k))
     resolved = F.col("outcome") == "resolved"

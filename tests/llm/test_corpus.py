@@ -102,6 +102,62 @@ def test_every_licence_rule_matches_its_own_wording(spark):
     assert sorted((r.doc_id, r.rule, r.licence) for r in found) == sorted((rule, rule, licence) for rule, licence, _ in licences.RULES)
 
 
+def test_licences_of_named_holders_identifiers_and_descriptions(spark):
+    """The holders and files here are made up."""
+    bsd = ["1. " + licences.SENTENCES["bsd-source"], "2. " + licences.SENTENCES["bsd-binary"]]
+    grant, endorse = licences.SENTENCES["bsd-grant"], licences.SENTENCES["bsd-endorse"]
+    rows = [
+        (1, "\n".join([grant, *bsd, "3. " + endorse.replace("the copyright holder", "Example Works Inc.")])),
+        (2, "\n".join([grant, *bsd])),
+        (3, "/* SPDX-License-Identifier: MIT */\nint main;"),
+        (4, "# SPDX-License-Identifier: GPL-2.0-only\n# more: text"),
+        (5, "## License\n\nThis project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.\n"),
+        (6, "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C)"),
+    ]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [
+        (1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, "MIT"), (4, "GPL-2.0-only"), (5, "MIT"), (6, "GPL-3.0"),
+    ]
+
+
+def test_only_letters_make_a_language(spark):
+    docs = spark.createDataFrame([(i, "en", f"the word number {i} and more of it") for i in range(40)], "doc_id long, lang string, text string")
+    model = language.fit_languages(docs)
+    asked = spark.createDataFrame([(1, "5² = 25"), (2, "½ + ½"), (3, None), (4, ""), (5, "the word"), (6, "ª")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict_languages(asked, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "und", 5: "en", 6: "en"}
+
+
+@pytest.mark.parametrize(("learnt", "partitions"), [(0, 8), (1, 8), (10, 200)])
+def test_ngram_models_of_few_texts_score_unseen_words(spark, learnt, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = [(i, f"word {i}") for i in range(learnt)]
+        model = ngrams.fit_ngrams(spark.createDataFrame(rows, "doc_id long, text string"))
+        asked = spark.createDataFrame([(1, "all of this is unseen"), (2, None), (3, "word 0")], "doc_id long, text string")
+        for text in ("doc_id = 1", "true"):
+            for r in ngrams.score_texts(asked.where(text), model).collect():
+                assert math.isfinite(r.score) and r.score <= 0 and math.isfinite(r.perplexity)
+                # word, its number and the end mark
+                assert r.base_score == pytest.approx(
+                    sum(math.log10((c + 1) / (3 * learnt + (learnt + 2 if learnt else 0) + 1)) for c in {1: [0] * 5 + [learnt], 2: [learnt], 3: [learnt, min(1, learnt), learnt]}[r.doc_id])
+                )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_far_clusters_are_not_compared(spark):
+    """Blocks of vectors around few far centres: most pairs of blocks are dropped, and all links are found."""
+    rng = np.random.default_rng(4)
+    centres = np.linalg.qr(rng.normal(size=(16, 16)))[0][:6]
+    vectors = np.repeat(centres, 40, 0) + rng.normal(size=(240, 16)) * 0.02
+    box = lambda x: (x.min(0).tolist(), x.max(0).tolist())
+    boxes = spark.createDataFrame([(i, *box(x)) for i, x in enumerate(np.split(vectors, 12))], "block long, least array<double>, most array<double>")
+    pairs = {tuple(r) for r in embeddings.interval_pairs(boxes, 12, math.sqrt(0.1)).collect()}
+    assert pairs == {(i, j) for i in range(12) for j in range(i, 12) if i // 2 == j // 2}
+    assert len(pairs) < 78 / 4
+
+
 def test_licence_headers_in_comments(spark):
     """Notices as they stand in source files; the files are made up for the test."""
     gpl = (

@@ -23,3 +23,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
     }
     assert found[2].headers == {"etag": "1", "content-length": "9", "date": "tue"}
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_validators_compare_as_http_defines(spark):
+    rows = [
+        (1, "http://a.example/x", 10, 200, {"ETag": 'W/"1"', "Last-Modified": "mon"}),
+        (2, "http://a.example/x", 20, 304, {"ETag": '"1"', "Last-Modified": "tue"}),
+        (3, "http://a.example/x", 30, 304, {"Last-Modified": "tue"}),
+        (4, "http://a.example/x", 40, 304, {"Last-Modified": "mon"}),
+    ]
+    found = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.record_id: r.outcome for r in found} == {2: "resolved", 3: "changed", 4: "resolved"}
