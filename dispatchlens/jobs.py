@@ -445,6 +445,14 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted delivery days of orders purchased from 2023 on, learnt from earlier ones."""
+    from dispatchlens.plans import models as ml
+
+    t = _tables(spark, folder)
+    return ml.delivery_time_model(logistics(t), t.customers, staged_items(t), t.sellers)
+
+
 def seller_lateness_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller and purchase month: delivered seller-order rows, late rows and late share."""
     t = _tables(spark, folder)

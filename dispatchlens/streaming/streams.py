@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,19 @@ ITEMS_SCHEMA = T.StructType(
     ]
 )
 
+CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("change_sequential", T.LongType(), True),
+        T.StructField("order_status", T.StringType(), True),
+        T.StructField("changed_at", T.StringType(), True),
+    ]
+)
+
+# Statuses in which an order may stay for good.
+FINISHED = ("delivered", "canceled", "unavailable")
+STALLED_SECONDS = 30 * 86_400
+
 
 def parquet_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
     """Rows of ``<table>.parquet`` in ``folder``, which may be one file or a folder where part files land."""
@@ -252,3 +265,44 @@ def items_stream_dedup(spark: SparkSession, items: DataFrame, output_path: str,
     )
     run_until_caught_up(query)
     return spark.read.parquet(output_path)
+
+
+def stalled_order_alerts(spark: SparkSession, changes: DataFrame, output_path: str, checkpoint: str) -> DataFrame:
+    """Follow a stream of status changes and return one alert per change after which an order stood still for over 30 days.
+
+    The stream's state holds the changes of each order, copies once. A micro-batch stores those orders anew that it brings a change of, in a
+    folder of its own, which a repeated batch rewrites. The alerts are read from each order's latest changes and the latest time seen, so
+    a late row withdraws an alert that it refutes, and a restart neither loses nor repeats one.
+    """
+    use_utc(spark)
+    timed = changes.withColumn("changed_ts_utc", parse_ts("changed_at")).where("changed_ts_utc is not null")
+    change = F.struct("change_sequential", "order_status", "changed_ts_utc")
+    orders = timed.groupBy("order_id").agg(F.collect_set(change).alias("changes"))
+    query = (
+        orders.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, i: batch.write.mode("overwrite").parquet(f"{output_path}/batch={i}"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_caught_up(query)
+    files = file_system(spark, output_path)
+    schema = "order_id string, changes array<struct<change_sequential:bigint,order_status:string,changed_ts_utc:timestamp>>, batch long"
+    empty = not files.globStatus(hadoop_path(spark, f"{output_path}/batch=*/_SUCCESS"))
+    stored = spark.createDataFrame([], schema) if empty else spark.read.schema(schema).parquet(output_path)
+    return alerts_of(stored.groupBy("order_id").agg(F.max_by("changes", "batch").alias("changes")).select("order_id", F.inline("changes")))
+
+
+def alerts_of(changes: DataFrame) -> DataFrame:
+    """The alerts of all changes known so far, each with its time and none twice.
+
+    A change holds until the earliest time among the higher-numbered changes of its order, or else until the latest time of all.
+    """
+    later = Window.partitionBy("order_id").orderBy("change_sequential").rangeBetween(1, Window.unboundedFollowing)
+    now = changes.agg(F.max("changed_ts_utc")).scalar()
+    until = F.coalesce(F.min("changed_ts_utc").over(later), now)
+    since = F.col("changed_ts_utc")
+    held = changes.withColumn("until", until).where(~F.col("order_status").isin(*FINISHED))
+    return held.where(F.unix_seconds("until") - F.unix_seconds(since) > STALLED_SECONDS).select(
+        "order_id", "change_sequential", "order_status", since.alias("stalled_since"), F.timestamp_seconds(F.unix_seconds(since) + STALLED_SECONDS).alias("alert_at")
+    )
