@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.plans import history, insights, lineage, marts, quality, reports, staging
+from dispatchlens.plans import history, insights, lineage, marts, quality, reports, rolling, staging
 from dispatchlens.session import checkpointed, use_utc
+from dispatchlens.sources.catalog import read_table as stored_table
+from dispatchlens.sources.catalog import write_table
 from dispatchlens.tables import PARQUET_NAMES, Tables
 
 
@@ -58,10 +60,8 @@ def stg_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw item rows that :func:`stg_order_items` drops, with the first rule broken, as ``quarantine.order_items``."""
-    from dispatchlens.sources.catalog import read_table, write_table
-
     write_table(staging.rejected_order_items(_tables(spark, folder).order_items), "quarantine", "order_items")
-    return read_table(spark, "quarantine", "order_items")
+    return stored_table(spark, "quarantine", "order_items")
 
 
 # -- marts -------------------------------------------------------------------
@@ -483,6 +483,22 @@ def category_review_gap(spark: SparkSession, folder: str) -> DataFrame:
     return insights.category_review_gap(review_points(t), staged_items(t), staged_products(t))
 
 
+def late_delivery_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the seller or the carrier made each late order late."""
+    t = _tables(spark, folder)
+    return insights.late_delivery_cause(staged_orders(t), t.order_items)
+
+
+def rolling_year_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers and delivery days per state over each month and the eleven before it.
+
+    The summaries are stored as ``summary.state_months``, which answers any other span too.
+    """
+    t = _tables(spark, folder)
+    write_table(rolling.monthly_summaries(staged_orders(t), t.customers), "summary", "state_months")
+    return rolling.rolling_spans(stored_table(spark, "summary", "state_months"))
+
+
 def delivered_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered orders with both estimate and delivery time, joined to their customer."""
     t = _tables(spark, folder)

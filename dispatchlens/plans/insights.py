@@ -658,3 +658,21 @@ def retention_after_late_first_order(orders: DataFrame, customers: DataFrame) ->
     return known.groupBy((elapsed_days(estimate, arrived) > 0).alias("late")).agg(
         _count().alias("persons"), returned.alias("returned"), (returned / _count()).alias("return_rate")
     )
+
+
+def late_delivery_cause(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per late order: how long after its deadline the carrier got it, and who made it late.
+
+    ``orders`` are staged and ``items`` raw. The deadline is the latest shipping limit of all items. The seller is the cause if the
+    handover came after it, else the carrier; without either time the cause is NULL.
+    """
+    late_days = elapsed_days("order_estimated_delivery_ts_utc", "order_delivered_customer_ts_utc")
+    late = delivered(orders).where(late_days > 0).dropDuplicates(["order_id"])
+    # text in this layout sorts by time
+    limits = items.where("shipping_limit_date > ''").groupBy("order_id").agg(parse_ts(F.max("shipping_limit_date")).alias("deadline"))
+    delay = F.col("handover_delay_hours")
+    return (
+        late.join(limits, "order_id", "left")
+        .select("order_id", late_days.alias("latency_days"), elapsed_hours("deadline", "order_delivered_carrier_ts_utc").alias("handover_delay_hours"))
+        .withColumn("cause", F.when(delay > 0, "seller").when(delay <= 0, "carrier"))
+    )
