@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.plans import history, insights, lineage, marts, quality, reports, rolling, staging
+from dispatchlens.plans import history, hubs, insights, lineage, marts, orders, quality, reports, rolling, staging
 from dispatchlens.session import checkpointed, use_utc
 from dispatchlens.sources.catalog import read_table as stored_table
 from dispatchlens.sources.catalog import write_table
@@ -527,3 +527,30 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def daily_status_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders stood at each status at the end of every day."""
     return history.daily_status_backlog(_tables(spark, folder).order_status_changes)
+
+
+def status_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders on which the order table and the feed of status changes disagree."""
+    t = _tables(spark, folder)
+    return history.status_feed_reconciliation(t.orders, t.order_status_changes)
+
+
+# -- single orders and hubs --------------------------------------------------
+
+
+def enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order of a customer with a valid state, with that customer, their location and its reviews."""
+    t = _tables(spark, folder)
+    return orders.enriched_orders(staged_orders(t), t.customers, t.geolocation, t.order_reviews)
+
+
+def seller_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other orders a seller still had to ship when each order was bought, and how long its handover took."""
+    t = _tables(spark, folder)
+    return orders.seller_open_orders(staged_orders(t), staged_items(t))
+
+
+def delivery_hub_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Five postcodes for delivery hubs that lie as near to all buyers as possible."""
+    t = _tables(spark, folder)
+    return hubs.delivery_hub_sites(t.orders, t.customers, t.geolocation)

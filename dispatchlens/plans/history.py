@@ -6,10 +6,10 @@ an order together after a single shuffle by ``order_id``; an order has few chang
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.time import SECONDS_PER_HOUR, parse_ts
+from dispatchlens.functions.time import SECONDS_PER_HOUR, blank_to_null, parse_ts
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -70,3 +70,34 @@ def daily_status_backlog(changes: DataFrame) -> DataFrame:
         "order_status", "day", F.sum("n").over(by_day).alias("orders"), F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last).alias("to")
     )
     return levels.where("orders > 0").select(F.explode(F.sequence("day", "to")).alias("day"), "order_status", "orders")
+
+
+def status_feed_reconciliation(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where the raw order table and the feed disagree: one row per order and issue, with what each of them says.
+
+    ``no_order`` and ``no_history`` are orders that only one of them knows. ``status`` compares an order's status with that of its
+    highest-numbered change, as stored. ``delivery_time`` compares the delivery times of delivered orders; where the order table
+    has none, staging takes the estimate although the feed may know better. Both sides have one row per order when they meet.
+    """
+    known = orders.groupBy("order_id").agg(
+        F.max("order_status").alias("order_status"), F.max(blank_to_null("order_delivered_customer_date")).alias("order_time")
+    )
+    number, arrival = F.col("change_sequential"), F.col("order_status") == "delivered"
+    fed = changes.groupBy("order_id").agg(
+        F.max_by("order_status", number).alias("last_status"),
+        F.max_by(blank_to_null("changed_at"), F.when(arrival, number)).alias("feed_time"),
+        F.max(arrival).alias("arrived"),
+    )
+
+    def issue(name: str, found: Column, order_value: Column, feed_value: Column) -> Column:
+        return F.when(found, F.struct(F.lit(name).alias("issue"), order_value.alias("order_value"), feed_value.alias("feed_value")))
+
+    ours, theirs, nothing = F.col("order_status"), F.col("last_status"), F.lit(None).cast("string")
+    late = (ours == "delivered") & F.col("arrived") & ~F.col("order_time").eqNullSafe(F.col("feed_time"))
+    issues = F.array(
+        issue("no_order", ours.isNull(), nothing, theirs),
+        issue("no_history", theirs.isNull(), ours, nothing),
+        issue("status", ours != theirs, ours, theirs),
+        issue("delivery_time", late, F.col("order_time"), F.col("feed_time")),
+    )
+    return known.join(fed, "order_id", "full").select("order_id", F.inline(F.array_compact(issues)))

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from dispatchlens.operators.relational import union_all
 from dispatchlens.plans import marts, quality, reports, staging
+from dispatchlens.plans.changes import changed_keys
 from dispatchlens.session import use_utc
 from dispatchlens.sources.catalog import (
     point_table,
     publish_view,
     read_table,
     remove_version,
+    stored_version,
     table_exists,
     write_table,
     write_version,
@@ -38,6 +40,16 @@ MART_NAMES = (
     "customer_retention",
 )
 
+#: What tells the rows of each mart apart.
+MART_KEYS = {
+    "logistics_efficiency": ["order_id"],
+    "review_vs_latency": ["order_id"],
+    "geo_delivery_delay": ["customer_state"],
+    "order_status_flow": ["source_status", "target_status"],
+    "seller_performance": ["seller_id"],
+    "customer_retention": ["customer_unique_id"],
+}
+
 STAGING_VIEWS = {
     "staging.orders": "staging_orders",
     "staging.order_items": "staging_order_items",
@@ -139,6 +151,21 @@ def checked_mart_publish(spark: SparkSession, raw_layer: str = "raw", mart_layer
     return spark.createDataFrame(found, "table_name string, failed_checks long, published boolean, row_count long")
 
 
+def mart_change_report(spark: SparkSession, raw_layer: str = "raw", mart_layer: str = "mart") -> DataFrame:
+    """Refresh the six marts and tell, per mart, how many keys were added, removed or changed since the version before.
+
+    A mart that was not stored before has only added keys.
+    """
+    old = {n: stored_version(spark, mart_layer, n) for n in MART_NAMES if table_exists(spark, f"{mart_layer}.{n}")}
+    mart_refresh(spark, raw_layer, mart_layer)
+    reports = []
+    for name, keys in MART_KEYS.items():
+        new = read_table(spark, mart_layer, name)
+        counts = changed_keys(old.get(name, new.limit(0)), new, keys)
+        reports.append(counts.select(F.lit(f"{mart_layer}.{name}").alias("table_name"), *counts.columns))
+    return union_all(*reports)
+
+
 def dashboard_datasets(spark: SparkSession, mart_layer: str = "mart") -> dict[str, DataFrame]:
     """The three chart datasets, read from the stored marts under their asset names."""
     return {

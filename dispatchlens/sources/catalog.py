@@ -18,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlens.session import checkpointed
 from dispatchlens.sources.files import file_system, hadoop_path
 
 #: The partition column of tables that take named loads.
@@ -176,6 +177,14 @@ def read_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
     return spark.table(f"{layer}.{name}").drop(LOAD)
 
 
+def stored_version(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """The rows that ``layer.name`` has now, which stay readable through this frame after the table was replaced."""
+    full = f"{layer}.{name}"
+    if spark.catalog.getTable(full).tableType == "VIEW":
+        return checkpointed(spark.table(full))
+    return spark.read.schema(spark.table(full).schema).parquet(_details(spark, full)["Location"]).drop(LOAD)
+
+
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Publish ``query`` under ``name`` in the catalog without storing data; returns the view's rows as of now.
 
