@@ -56,6 +56,14 @@ def test_salted_join_equals_plain_join(spark):
     assert a == b
 
 
+def test_salted_join_never_broadcasts_the_repeated_side(spark):
+    facts = _rows_with_hot_key(spark)
+    dim = spark.createDataFrame([("hot", "SP"), ("p1", "RJ")], "person string, state string")
+    for how in ("inner", "left"):
+        plan = salted_join(facts, dim, "person", how)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_trim_keeps_nulls_and_uses_baseline(spark):
     # made-up delivery days: one very slow value among many alike
     df = spark.createDataFrame([(float(x),) for x in [5] * 10 + [200]] + [(None,)], "d double")
