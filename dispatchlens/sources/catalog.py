@@ -24,6 +24,9 @@ from dispatchlens.sources.files import file_system, hadoop_path
 #: The partition column of tables that take named loads.
 LOAD = "_load"
 
+#: How stored tables are compressed: ids in hexadecimal digits take about half the space that Spark's default leaves them.
+COMPRESSION = "zstd"
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -79,14 +82,14 @@ def point_table(spark: SparkSession, layer: str, name: str, path: str) -> None:
             return
         spark.sql(f"DROP TABLE {_quote(full)}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    spark.sql(f"CREATE TABLE {_quote(full)} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {_quote(full)} ({columns}) USING parquet OPTIONS (compression '{COMPRESSION}') LOCATION '{path}'")
 
 
 def write_version(df: DataFrame, layer: str, name: str) -> str:
     """Store ``df`` as a version of ``layer.name`` that no reader sees before :func:`point_table`; returns its folder."""
     ensure_layer(df.sparkSession, layer)
     path = new_version_path(df.sparkSession, layer, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return path
 
 
@@ -118,6 +121,7 @@ def write_table(df: DataFrame, layer: str, name: str, bucket_by: tuple[str, int]
         .bucketBy(buckets, column)
         .sortBy(column)
         .option("path", path)
+        .option("compression", COMPRESSION)
         .saveAsTable(pending)
     )
     full = f"{layer}.{name}"
@@ -141,7 +145,7 @@ def _store_by_load(spark: SparkSession, layer: str, name: str) -> None:
     buckets, keys = details.get("Num Buckets"), [c.name for c in spark.catalog.listColumns(full) if c.isBucket]
     path = new_version_path(spark, layer, name)
     pending = f"{full}__{path.rsplit('/', 1)[-1].replace('-', '_')}"
-    writer = spark.table(full).withColumn(LOAD, F.lit("first")).write.format("parquet").partitionBy(LOAD).option("path", path)
+    writer = spark.table(full).withColumn(LOAD, F.lit("first")).write.format("parquet").partitionBy(LOAD).options(path=path, compression=COMPRESSION)
     if keys:
         writer = writer.bucketBy(int(buckets), *keys).sortBy(*keys)
     writer.saveAsTable(pending)

@@ -57,3 +57,14 @@ def test_order_files_reach_the_stored_orders_once(spark):
         for _ in range(2):
             got = ingest_order_files(spark, f"{work}/landing/*", f"{work}/checkpoint", "stored")
     assert sorted(r.order_id for r in got.collect()) == ["a0", "a1", "a2", "b0", "b1", "b2", "old"]
+
+
+@pytest.mark.parametrize("buckets", [None, ("id", 2)])
+def test_stored_tables_are_compressed_whoever_adds_rows(spark, buckets):
+    name = "small_bucketed" if buckets else "small"
+    catalog.write_table(spark.range(4), "stored", name, buckets)
+    catalog.append_table(spark.range(4, 6), "stored", name)
+    catalog.append_table(spark.range(6, 8), "stored", name, "later")
+    files = catalog.read_table(spark, "stored", name).inputFiles()
+    assert files and all(".zstd." in f for f in files)
+    assert _ids(spark, name) == list(range(8))

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dispatchlens.operators.ranking import dense_rank, first_n, number_within_groups
-from dispatchlens.operators.relational import salted_join
+from dispatchlens.operators.relational import salted_join, seller_orders
 from dispatchlens.operators.stats import trim_upper_outliers
 
 
@@ -64,6 +64,25 @@ def test_salted_join_never_broadcasts_the_repeated_side(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def _shuffles(spark, build):
+    """How many shuffles a plan has when its tables are too large for a broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_seller_orders_are_distinct_and_shuffled_once(spark):
+    # made-up items: one order with two sellers, repeated items, and a NULL seller
+    items = spark.createDataFrame([("s1", "o1"), ("s1", "o1"), ("s2", "o1"), (None, "o1"), (None, "o1"), ("s1", "o2")], "seller_id string, order_id string")
+    got = seller_orders(items)
+    assert got.columns == ["seller_id", "order_id"]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, items.distinct().collect()), key=str)
+    assert _shuffles(spark, lambda: seller_orders(items).join(items.select("order_id"), "order_id")) == 2
+
+
 def test_trim_keeps_nulls_and_uses_baseline(spark):
     # made-up delivery days: one very slow value among many alike
     df = spark.createDataFrame([(float(x),) for x in [5] * 10 + [200]] + [(None,)], "d double")
