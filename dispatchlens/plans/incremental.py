@@ -25,7 +25,7 @@ from dispatchlens.operators.stats import cutoff_of_counts
 from dispatchlens.plans import marts, staging
 from dispatchlens.plans.refresh import MART_NAMES
 from dispatchlens.session import use_utc
-from dispatchlens.sources.catalog import append_table, ensure_layer, publish_view, read_table, table_exists, write_table
+from dispatchlens.sources.catalog import COMPRESSION, append_table, ensure_layer, publish_view, read_table, table_exists, write_table
 from dispatchlens.sources.exports import raw_tables, row_counts
 
 #: Raw tables that the marts read.
@@ -33,6 +33,9 @@ BATCH_TABLES = ("orders", "order_items", "customers", "order_reviews")
 FIRST = "first"
 CURRENT = "name string, part int, load string"
 
+#: What the marts read of an order.
+ORDER_FACTS = ["order_status", "order_purchase_ts_utc", "order_delivered_customer_ts_utc", "order_estimated_delivery_ts_utc"]
+
 #: Marts with many rows: the stored table that each one shows, and its columns.
 VIEWS = {
     "logistics_efficiency": ("scored_orders", marts.LOGISTICS_COLUMNS),
@@ -58,7 +61,8 @@ class Parts:
         """Store the rows of one load and return them; a repetition replaces them."""
         full = f"{self.layer}.{name}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}, _load string, _part int) USING parquet PARTITIONED BY (_load, _part)")
+        stored = f"USING parquet OPTIONS (compression '{COMPRESSION}') PARTITIONED BY (_load, _part)"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}, _load string, _part int) {stored}")
         rows = df.withColumn("_part", part).hint("rebalance", "_part")
         self.spark.sql(f"INSERT OVERWRITE TABLE {full} PARTITION (_load = '{load}', _part) SELECT * FROM {{rows}}", rows=rows)
         return self.get(name).where(F.col("_load") == load)
@@ -111,14 +115,14 @@ def _refresh(store: Parts, current: dict[tuple[str, int], str], batch: Mapping[s
     order_parts = _recompute_orders(
         store,
         load,
-        store.put(orders, "orders", load, by_order),
+        store.put(orders.select("order_id", "customer_id", *ORDER_FACTS), "orders", load, by_order),
         store.put(items.select("order_id", "seller_id", "price", "freight_value"), "items", load, by_order),
         store.put(batch["order_reviews"].select("order_id", F.col("review_score").cast("double")), "reviews", load, by_order),
     )
     person_parts = _recompute_persons(
         store,
         load,
-        store.put(orders, "customer_orders", load, by_customer),
+        store.put(orders.select("customer_id", *ORDER_FACTS), "customer_orders", load, by_customer),
         store.put(batch["customers"].select("customer_id", "customer_unique_id", "customer_state"), "customers", load, by_customer),
     )
     changed = {"scored_orders": order_parts, "reviewed_orders": order_parts, "sellers": order_parts, "persons": person_parts}
@@ -158,7 +162,7 @@ def _recompute_persons(store: Parts, load: str, orders: DataFrame, customers: Da
     plain = lambda df: df.drop("_load", "_part")
     earlier = store.get("customer_orders", parts).where(F.col("_load") != load)
     bought = plain(orders).join(plain(store.get("customers", parts)), "customer_id").unionByName(plain(earlier).join(plain(customers), "customer_id"))
-    new = store.put(bought, "purchases", load, store.of("customer_unique_id"))
+    new = store.put(bought.drop("customer_id"), "purchases", load, store.of("customer_unique_id"))
     estimate, arrived = F.col("order_estimated_delivery_ts_utc"), F.col("order_delivered_customer_ts_utc")
     timed = delivered(new).where(estimate.isNotNull() & arrived.isNotNull())
     delays = timed.groupBy("customer_state").agg(F.sum(elapsed_days(estimate, arrived)).alias("days"), F.count(F.lit(1)).alias("n"))

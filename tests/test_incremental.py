@@ -66,3 +66,9 @@ def test_a_small_batch_touches_few_parts_and_counts_once(spark, layers):
 def test_a_layer_in_use_is_not_started_again(spark, layers):
     with pytest.raises(ValueError, match="in use"):
         incremental.start(spark, layers[0], layers[1], layers[2])
+
+
+def test_stored_state_holds_only_what_the_marts_read(spark, layers):
+    unread = {"order_approved_ts_utc", "order_delivered_carrier_ts_utc"}
+    for table, more in (("orders", set()), ("customer_orders", {"order_id"}), ("purchases", {"order_id", "customer_id"})):
+        assert not (unread | more) & set(spark.table(f"{layers[2]}.{table}").columns), table
