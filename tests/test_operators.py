@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dispatchlens.operators.ranking import dense_rank, first_n, number_within_groups
 from dispatchlens.operators.relational import salted_join, seller_orders
 from dispatchlens.operators.stats import trim_upper_outliers
+from dispatchlens.plans.marts import review_vs_latency
 
 
 def _rows_with_hot_key(spark):
@@ -83,6 +84,15 @@ def test_seller_orders_are_distinct_and_shuffled_once(spark):
     assert _shuffles(spark, lambda: seller_orders(items).join(items.select("order_id"), "order_id")) == 2
 
 
+def test_reviewed_orders_are_shuffled_once(spark):
+    # made-up rows: a repeated order, one with two delays, and one without a review
+    late = spark.createDataFrame([("o1", 2), ("o1", 2), ("o2", 1), ("o2", 3), ("o3", 0), ("o4", None)], "order_id string, latency_days int")
+    reviews = spark.createDataFrame([("o1", 5), ("o1", 4), ("o2", 1)], "order_id string, review_score int")
+    got = review_vs_latency(late, reviews)
+    assert sorted(map(tuple, got.collect())) == [("o1", 4.5, 2), ("o2", 1.0, 1), ("o2", 1.0, 3), ("o3", None, 0)]
+    assert _shuffles(spark, lambda: review_vs_latency(late, reviews)) == 2
+
+
 def test_trim_keeps_nulls_and_uses_baseline(spark):
     # made-up delivery days: one very slow value among many alike
     df = spark.createDataFrame([(float(x),) for x in [5] * 10 + [200]] + [(None,)], "d double")
