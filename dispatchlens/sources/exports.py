@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.operators.relational import union_all
 from dispatchlens.sources.catalog import ensure_layer, read_table, write_table
-from dispatchlens.sources.files import file_system, hadoop_path
+from dispatchlens.sources.files import file_system, hadoop_path, largest_file
+from dispatchlens.sources.records import SPLIT_BYTES, has_broken_lines, split_records
 
 # Export file of each raw table.
 RAW_FILES = {
@@ -64,30 +65,38 @@ REQUIRED_COLUMNS = {
     "geolocation": (),
 }
 
+
 def read_csv(
-    spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = ()
+    spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = (), split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
     """Read a CSV export with a header into nullable string columns named by the header.
 
     Quoted fields may hold commas, doubled quotes and line breaks; with
-    ``multiline`` they stay one value, at the price of one task per file
-    (split large exports into many files).  An empty field is NULL; white
+    ``multiline`` they stay one value.  A file of more than ``split_bytes``
+    is read by many tasks all the same.  An empty field is NULL; white
     space inside a value is kept.  Values equal to one of ``null_tokens``
     (for example ``NA``) become NULL too.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
+    df = _csv_reader(spark, multiline).option("header", True).csv(path)
+    if multiline and largest_file(spark, path) > split_bytes:
+        if has_broken_lines(spark, path):
+            df = _csv_reader(spark, False).schema(df.schema).csv(split_records(spark, path, split_bytes))
+        else:
+            df = _csv_reader(spark, False).option("header", True).option("lineSep", "\n").schema(df.schema).csv(path)
+    if not null_tokens:
+        return df
+    tokens = list(null_tokens)
+    return df.select([F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
+
+
+def _csv_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return (
+        spark.read.option("inferSchema", False)
         .option("multiLine", multiline)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
-        .csv(path)
     )
-    if not null_tokens:
-        return df
-    tokens = list(null_tokens)
-    return df.select([F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
 def missing_files(spark: SparkSession, raw_dir: str) -> list[str]:
@@ -154,9 +163,8 @@ def ingest(
     them per order without shuffling.  Returns the row count of each
     stored table.
 
-    Any quoted field may hold line breaks, so a file is read by one task: deliver a large
-    export as a folder of files under the export's name.  Files of the tables named in
-    ``single_line``, which must have no such fields, are split between tasks.
+    Any quoted field may hold line breaks, so large files are first searched for such fields.
+    Files of the tables named in ``single_line``, which must have none, are spared that.
     """
     missing = missing_files(spark, raw_dir)
     if missing:
